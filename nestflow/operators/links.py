@@ -49,7 +49,8 @@ def check_max_length(df: DataFrame, col: str = "long_url", limit: int = MAX_URL_
 def rejected_requests(requests: DataFrame, col: str = "long_url", limit: int = MAX_URL_LENGTH) -> DataFrame:
     """Requests refused for an over-long URL, with the length that was measured."""
     _, rejected = check_max_length(requests, col, limit)
-    return rejected.select("request_id", url_length(col).cast("int").alias("url_length"), "received_at")
+    arrival = ["received_at"] if "received_at" in requests.columns else []
+    return rejected.select("request_id", url_length(col).cast("int").alias("url_length"), *arrival)
 
 
 def max_id(mappings: DataFrame) -> int:
@@ -132,7 +133,7 @@ def resolve(hits: DataFrame, mappings: DataFrame, key: str = "hit_id") -> DataFr
 def unresolved_codes(hits: DataFrame, mappings: DataFrame, strict: bool = False) -> DataFrame:
     """Requests whose code has no stored mapping; ``strict`` raises if there is any."""
     stored = mappings.filter(F.col("short_code").isNotNull()).select("short_code").distinct()
-    missing = hits.join(stored, "short_code", "left_anti")
+    missing = hits.join(stored, "short_code", "left_anti").select(*hits.columns)
     if strict and not missing.isEmpty():
         raise UnknownShortCode("some requested short codes have no stored mapping")
     return missing
