@@ -100,14 +100,14 @@ def align_to(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def append_rows(df: DataFrame, target: str) -> int:
+def append_rows(df: DataFrame, target: str, check_empty: bool = True) -> int:
     """Append rows by column name, without de-duplication; returns the number of rows written.
 
     Empty input writes nothing (not even a new table). Columns the table has and the rows lack are
     written as NULL. The count comes from an observation attached to the write itself, so the rows
     are computed once.
     """
-    if df.isEmpty():
+    if check_empty and df.isEmpty():
         return 0
     spark = df.sparkSession
     if table_exists(spark, target) and not target.startswith("jdbc:"):
