@@ -22,24 +22,39 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _check_unique(names: Sequence[str], origins: dict[str, str]) -> None:
+def _unique_names(names: Sequence[str], origins: dict[str, str], on_collision: str) -> list[str]:
+    """The names, checked to differ ignoring case; ``number`` suffixes later repeats instead."""
     seen: dict[str, str] = {}
+    result = []
     for name in names:
         key = name.lower()
         if key in seen:
-            raise NameCollision(
-                f"flattening gives two columns named {name!r}: from {origins.get(seen[key], seen[key])!r} "
-                f"and {origins.get(name, name)!r}"
-            )
+            if on_collision == "raise":
+                raise NameCollision(
+                    f"flattening gives two columns named {name!r}: from {origins.get(seen[key], seen[key])!r} "
+                    f"and {origins.get(name, name)!r}"
+                )
+            n = 2
+            while f"{key}__{n}" in seen:
+                n += 1
+            name = f"{name}__{n}"
+            key = name.lower()
         seen[key] = name
+        result.append(name)
+    return result
 
 
-def expand_structs(df: DataFrame, sep: str = "_", only: Sequence[str] | None = None) -> DataFrame:
+def expand_structs(
+    df: DataFrame, sep: str = "_", only: Sequence[str] | None = None, on_collision: str = "raise"
+) -> DataFrame:
     """Replace each top-level struct (or those in ``only``) in place by its fields, one level deep.
 
     Field ``b`` of struct ``a`` becomes ``a_b``; a NULL struct gives NULL in all of them. A struct
     without fields disappears. Other columns pass through.
     """
+    # Columns are first made unique by position (toDF resolves no names), so that two columns
+    # differing only in case can still be referenced one by one.
+    df = df.toDF(*_unique_names(df.columns, {}, on_collision))
     columns: list[Column] = []
     names: list[str] = []
     origins: dict[str, str] = {}
@@ -54,8 +69,8 @@ def expand_structs(df: DataFrame, sep: str = "_", only: Sequence[str] | None = N
             columns.append(F.col(_q(field.name)))
             names.append(field.name)
             origins[field.name] = field.name
-    _check_unique(names, origins)
-    return df.select(*columns)
+    unique = _unique_names(names, origins, on_collision)
+    return df.select(*[c.alias(n) for c, n in zip(columns, unique)])
 
 
 def explode_array(df: DataFrame, col: str, pos: str | None = None) -> DataFrame:
@@ -80,17 +95,21 @@ def _first_array(df: DataFrame) -> str | None:
     return None
 
 
-def flatten(df: DataFrame, mode: str = "full", sep: str = "_", max_steps: int = 1000) -> DataFrame:
+def flatten(
+    df: DataFrame, mode: str = "full", sep: str = "_", max_steps: int = 1000, on_collision: str = "raise"
+) -> DataFrame:
     """Flatten structs into columns and arrays into rows.
 
     ``full`` repeats until no struct or array is left: every pass expands all top-level structs one
     level, then explodes the leftmost array (sibling arrays therefore multiply rows). ``compat``
     stops as soon as a pass leaves no top-level array, even if structs remain. Maps pass through.
+    Two columns whose names differ only in case raise ``NameCollision``; with
+    ``on_collision='number'`` the later one gets a ``__2`` (``__3`` ...) suffix instead.
     """
     if mode not in ("full", "compat"):
         raise ValueError("mode is 'full' or 'compat'")
     for _ in range(max_steps):
-        df = expand_structs(df, sep)
+        df = expand_structs(df, sep, on_collision=on_collision)
         array_col = _first_array(df)
         if array_col is None:
             if mode == "compat" or not _has_nested(df):
@@ -100,7 +119,7 @@ def flatten(df: DataFrame, mode: str = "full", sep: str = "_", max_steps: int =
         if mode == "compat":
             element = df.schema[array_col].dataType
             if isinstance(element, StructType):
-                df = expand_structs(df, sep, only=[array_col])
+                df = expand_structs(df, sep, only=[array_col], on_collision=on_collision)
     raise RuntimeError("flatten did not finish; the schema nests deeper than max_steps")
 
 

@@ -7,11 +7,13 @@ files. Everything after the scan works on a text column, so tables that already
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nestflow.functions.json import as_array, bind, is_strict_json, strict_json_root
+from nestflow.session import new_work_dir
 
 
 class MalformedInput(Exception):
@@ -38,8 +40,35 @@ def scan_whole_files(spark: SparkSession, root: str, pattern: str = "*") -> Data
 
 
 def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read multi-line JSON files with Spark's own schema inference."""
-    return spark.read.json(path, multiLine=True)
+    """Read multi-line JSON files with Spark's own schema inference.
+
+    Keys that differ only in case (``user`` and ``User``) are distinct JSON keys, but a session
+    that resolves names ignoring case cannot tell the columns apart. Such files are read in a
+    case-sensitive scope, the later of two such columns is renamed with a ``__2`` suffix, and the
+    result is written once below the session's shared folder and read back from there.
+    """
+    try:
+        return spark.read.json(path, multiLine=True)
+    except AnalysisException as exc:
+        if "COLUMN_ALREADY_EXISTS" not in str(exc):
+            raise
+    key = "spark.sql.caseSensitive"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        df = spark.read.json(path, multiLine=True)
+        names, seen = [], set()
+        for name in df.columns:
+            unique, n = name, 2
+            while unique.lower() in seen:
+                unique, n = f"{name}__{n}", n + 1
+            seen.add(unique.lower())
+            names.append(unique)
+        out = f"{new_work_dir(spark, 'inferred')}/records"
+        df.toDF(*names).write.parquet(out)
+    finally:
+        spark.conf.set(key, before)
+    return spark.read.parquet(out)
 
 
 def scan_json_with_schema(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
