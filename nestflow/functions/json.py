@@ -18,8 +18,12 @@ from pyspark.sql.types import (
     MapType,
     StringType,
     StructType,
+    TimestampNTZType,
 )
 
+# Date-time text accepted for TIMESTAMP_NTZ fields: yyyy-mm-ddThh:mm:ss.
+DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -108,30 +112,133 @@ def json_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def bind(v: Column, dtype: DataType) -> Column:
-    """Read a variant value as ``dtype``, giving NULL wherever the value has the wrong kind.
+# bind and fits are generated as one SQL expression and parsed by a single F.expr call: building
+# them from Column objects costs one driver-to-JVM round trip per node, thousands for a deep model.
 
-    Objects bind to structs field by field (missing keys read NULL, other keys are ignored);
-    arrays bind element by element, so one element of the wrong kind is a NULL element, not a
-    NULL array. Integers take only JSON integers in range (a digit string is not one); strings
-    take strings, and numbers or booleans as their JSON text; doubles take any JSON number.
-    """
+
+def _q(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _at_sql(root: str, path: str) -> str:
+    return root if path == "$" else f"try_variant_get({root}, {_q(path)}, 'variant')"
+
+
+def _get_sql(root: str, path: str, type_name: str) -> str:
+    return f"try_variant_get({root}, {_q(path)}, {_q(type_name)})"
+
+
+def _object_sql(x: str) -> str:
+    return f"coalesce(try_variant_get({x}, '$', 'map<string,variant>') IS NOT NULL, false)"
+
+
+def _array_sql(x: str) -> str:
+    return f"coalesce(try_variant_get({x}, '$', 'array<variant>') IS NOT NULL, false)"
+
+
+def _scalar_sql(x: str, test: str) -> str:
+    return f"coalesce(NOT {_object_sql(x)} AND NOT {_array_sql(x)} AND ({test}), false)"
+
+
+def _integer_sql(x: str) -> str:
+    kind = f"schema_of_variant({x})"
+    return _scalar_sql(
+        x, f"{kind} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') OR (startswith({kind}, 'DECIMAL(') AND endswith({kind}, ',0)'))"
+    )
+
+
+def _number_sql(x: str) -> str:
+    kind = f"schema_of_variant({x})"
+    return _scalar_sql(x, f"{kind} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'DOUBLE', 'FLOAT') OR startswith({kind}, 'DECIMAL')")
+
+
+def _kind_sql(x: str, name: str) -> str:
+    return _scalar_sql(x, f"schema_of_variant({x}) = '{name}'")
+
+
+def _date_time_sql(root: str, path: str, x: str) -> str:
+    return f"({_kind_sql(x, 'STRING')} AND {_get_sql(root, path, 'string')} RLIKE {_q(DATE_TIME_PATTERN)})"
+
+
+def _child(path: str, name: str) -> str:
+    return f"{path}[{_q(name)}]" if "'" in name else f"{path}['{name}']"
+
+
+def _bind_sql(root: str, dtype: DataType, path: str, depth: int) -> str:
+    here = _at_sql(root, path)
     if isinstance(dtype, StructType):
-        fields = [
-            bind(F.try_variant_get(v, f"$['{f.name}']", "variant"), f.dataType).alias(f.name)
-            for f in dtype.fields
-        ]
-        return F.when(is_object(v), F.struct(*fields))
+        fields = ", ".join(f"{_bind_sql(root, f.dataType, _child(path, f.name), depth)} AS `{f.name}`" for f in dtype.fields)
+        return f"CASE WHEN {_object_sql(here)} THEN struct({fields}) END"
     if isinstance(dtype, ArrayType):
-        return F.transform(as_array(v), lambda e: bind(e, dtype.elementType))
+        var = f"e{depth}"
+        return f"transform(try_variant_get({here}, '$', 'array<variant>'), {var} -> {_bind_sql(var, dtype.elementType, '$', depth + 1)})"
     if isinstance(dtype, MapType):
-        return F.when(is_object(v), F.try_variant_get(v, "$", f"map<string,{dtype.valueType.simpleString()}>"))
+        return f"CASE WHEN {_object_sql(here)} THEN {_get_sql(root, path, 'map<string,' + dtype.valueType.simpleString() + '>')} END"
     if isinstance(dtype, IntegralType):
-        return F.when(is_integer(v), F.try_variant_get(v, "$", dtype.simpleString()))
+        return f"CASE WHEN {_integer_sql(here)} THEN {_get_sql(root, path, dtype.simpleString())} END"
     if isinstance(dtype, (DoubleType, FloatType)):
-        return F.when(is_number(v), F.try_variant_get(v, "$", dtype.simpleString()))
+        return f"CASE WHEN {_number_sql(here)} THEN {_get_sql(root, path, dtype.simpleString())} END"
     if isinstance(dtype, BooleanType):
-        return F.when(is_boolean(v), F.try_variant_get(v, "$", "boolean"))
+        return f"CASE WHEN {_kind_sql(here, 'BOOLEAN')} THEN {_get_sql(root, path, 'boolean')} END"
     if isinstance(dtype, StringType):
-        return F.when(is_string(v) | is_number(v) | is_boolean(v), json_text(v))
-    return F.try_variant_get(v, "$", dtype.simpleString())
+        test = f"{_kind_sql(here, 'STRING')} OR {_number_sql(here)} OR {_kind_sql(here, 'BOOLEAN')}"
+        return f"CASE WHEN {test} THEN {_get_sql(root, path, 'string')} END"
+    if isinstance(dtype, TimestampNTZType):
+        text = _get_sql(root, path, "string")
+        return (
+            f"CASE WHEN {_date_time_sql(root, path, here)} "
+            f"THEN cast(try_to_timestamp({text}, 'yyyy-MM-dd\\'T\\'HH:mm:ss') AS timestamp_ntz) END"
+        )
+    return _get_sql(root, path, dtype.simpleString())
+
+
+def _fits_sql(root: str, dtype: DataType, path: str, depth: int) -> str:
+    here = _at_sql(root, path)
+    if isinstance(dtype, StructType):
+        inner = " AND ".join(_fits_sql(root, f.dataType, _child(path, f.name), depth) for f in dtype.fields) or "true"
+        ok = f"({_object_sql(here)} AND {inner})"
+    elif isinstance(dtype, ArrayType):
+        var = f"e{depth}"
+        ok = f"({_array_sql(here)} AND forall(try_variant_get({here}, '$', 'array<variant>'), {var} -> {_fits_sql(var, dtype.elementType, '$', depth + 1)}))"
+    elif isinstance(dtype, IntegralType):
+        ok = f"({_integer_sql(here)} AND {_get_sql(root, path, 'bigint')} IS NOT NULL)"
+    elif isinstance(dtype, (DoubleType, FloatType)):
+        ok = _number_sql(here)
+    elif isinstance(dtype, BooleanType):
+        ok = _kind_sql(here, "BOOLEAN")
+    elif isinstance(dtype, StringType):
+        ok = _kind_sql(here, "STRING")
+    elif isinstance(dtype, TimestampNTZType):
+        ok = _date_time_sql(root, path, here)
+    else:
+        ok = f"({_get_sql(root, path, dtype.simpleString())} IS NOT NULL)"
+    return f"coalesce({here} IS NULL OR is_variant_null({here}) OR {ok}, false)"
+
+
+def bind(v: Column | str, dtype: DataType) -> Column:
+    """Read a variant column as ``dtype``, giving NULL wherever the value has the wrong kind.
+
+    Objects bind to structs field by field (missing keys read NULL, other keys are ignored);
+    arrays bind element by element, so one element of the wrong kind is a NULL element, not a
+    NULL array. Integers take only JSON integers in range (a digit string is not one); strings
+    take strings, and numbers or booleans as their JSON text; doubles take any JSON number;
+    date-times take ``yyyy-mm-ddThh:mm:ss`` text. Every node reads its value by its full path
+    from the column (or from the array element), so the expression grows linearly with the schema.
+    """
+    return F.expr(_bind_sql(_column_sql(v), dtype, "$", 0))
+
+
+def fits(v: Column | str, dtype: DataType) -> Column:
+    """True when a variant column's value fits ``dtype`` exactly; JSON null and absent values fit.
+
+    Text fields take only strings, integer fields only JSON integers within 64 bits, date-time
+    fields only ``yyyy-mm-ddThh:mm:ss`` text, arrays and objects only their kind (element by
+    element and field by field). Keys the type does not declare are ignored.
+    """
+    return F.expr(_fits_sql(_column_sql(v), dtype, "$", 0))
+
+
+def _column_sql(v: Column | str) -> str:
+    if isinstance(v, str):
+        return "`" + v.replace("`", "``") + "`"
+    raise TypeError("bind and fits take the variant column by name")

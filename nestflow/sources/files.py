@@ -118,5 +118,5 @@ def read_records_with_schema(df: DataFrame, schema: StructType, text_col: str =
     records = F.coalesce(as_array(F.col("_root")), F.array(F.col("_root")))
     good = parsed.filter(F.col("_root").isNotNull()).select(*keep, F.posexplode(records).alias("idx", "_record"))
     bad = parsed.filter(F.col("_root").isNull()).select(*keep, F.lit(None).cast("int").alias("idx"), F.lit(None).cast("variant").alias("_record"))
-    bound = bind(F.col("_record"), schema).alias("_bound")
+    bound = bind("_record", schema).alias("_bound")
     return good.unionByName(bad).select(*keep, "idx", bound).select(*keep, "idx", "_bound.*")
