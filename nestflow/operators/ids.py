@@ -3,11 +3,11 @@
 A global ``row_number()`` without a partition runs in one task, and ``monotonically_increasing_id``
 is sparse and depends on how the input is split. Instead the rows are cut into ordered ranges:
 
-1. A bounded sample of the order keys (about ``sample_per_bucket`` rows per range) gives range
+1. A bounded sample of the order keys (about ``sample_per_range`` rows per range) gives range
    bounds as literal key tuples, like Spark's range partitioner. Because the bounds are whole
    tuples, a first key shared by a third of all rows is still cut into many ranges.
-2. Each row gets its range index from a binary-search ``CASE`` tree over the bounds (whole-stage
-   code generation, no join).
+2. Each row gets its range index from a binary-search ``CASE`` tree over the bounds, generated as
+   one SQL expression (no join). Timestamps are compared as microseconds, so bounds are exact.
 3. One aggregate counts rows per range; only one number per range reaches the driver.
 4. ``row_number()`` within each range, plus the range's cumulative offset, gives the id.
 
@@ -26,37 +26,58 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 DEFAULT_SAMPLE_PER_RANGE = 64
-MAX_RANGES = 20_000
+MAX_RANGES = 10_000
 
 
-def _greater_or_equal(keys: Sequence[Column], bound: tuple) -> Column:
-    """Lexicographic ``keys >= bound``; NULL keys sort first, as in ascending order."""
+def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def _sortable(df: DataFrame, name: str) -> str:
+    """SQL for an order key as a value whose literals are exact: timestamps as microseconds."""
+    dtype = df.schema[name].dataType.typeName()
+    quoted = "`" + name.replace("`", "``") + "`"
+    if dtype == "timestamp":
+        return f"unix_micros({quoted})"
+    if dtype == "timestamp_ntz":
+        return f"unix_micros(cast({quoted} AS timestamp))"
+    return quoted
+
+
+def _greater_or_equal(keys: Sequence[str], bound: tuple) -> str:
+    """SQL for lexicographic ``keys >= bound``; NULL keys sort first, as in ascending order."""
     cond = None
-    for i in range(len(keys) - 1, -1, -1):
-        key, value = keys[i], bound[i]
+    for key, value in reversed(list(zip(keys, bound))):
         if value is None:
             # Every key is >= NULL; equality to NULL holds only for NULL.
-            here_ge = F.lit(True) if cond is None else F.when(key.isNull(), cond).otherwise(F.lit(True))
+            here = "true" if cond is None else f"(CASE WHEN {key} IS NULL THEN {cond} ELSE true END)"
         else:
-            lit = F.lit(value)
-            gt = key.isNotNull() & (key > lit)
-            eq = key.isNotNull() & (key == lit)
-            here_ge = (gt | eq) if cond is None else (gt | (eq & cond))
-        cond = here_ge
+            lit = _sql_literal(value)
+            gt = f"({key} IS NOT NULL AND {key} > {lit})"
+            eq = f"({key} IS NOT NULL AND {key} = {lit})"
+            here = f"({gt} OR {eq})" if cond is None else f"({gt} OR ({eq} AND {cond}))"
+        cond = here
     return cond
 
 
-def _range_index(keys: Sequence[Column], bounds: list[tuple]) -> Column:
-    """Number of bounds <= keys, as a balanced CASE tree over sorted bounds."""
+def _range_index(keys: Sequence[str], bounds: list[tuple]) -> Column:
+    """Number of bounds <= keys, as one balanced CASE tree over the sorted bounds."""
 
-    def build(lo: int, hi: int) -> Column:
+    def build(lo: int, hi: int) -> str:
         # Result lies in [lo, hi]; bounds[lo:hi] are still undecided.
         if lo == hi:
-            return F.lit(lo)
+            return str(lo)
         mid = (lo + hi) // 2
-        return F.when(_greater_or_equal(keys, bounds[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
+        return f"CASE WHEN {_greater_or_equal(keys, bounds[mid])} THEN {build(mid + 1, hi)} ELSE {build(lo, mid)} END"
 
-    return build(0, len(bounds))
+    return F.expr(build(0, len(bounds)))
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -78,14 +99,19 @@ def assign_ids(
     stored table's maximum id).
     """
     keys = [F.col(c) for c in order_by]
+    sortable = [_sortable(df, c) for c in order_by]
     total = df.count()
     if total == 0:
         return df.withColumn(out, F.lit(None).cast("bigint")).limit(0)
-    ranges = max(1, min(MAX_RANGES, math.ceil(total / rows_per_range)))
+    # At least one range per shuffle partition, so even a modest table is numbered by many tasks
+    # (a single range would make Spark plan the window as one partition).
+    wanted = max(math.ceil(total / rows_per_range), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = max(1, min(MAX_RANGES, wanted, total))
     bounds: list[tuple] = []
     if ranges > 1:
         fraction = min(1.0, ranges * sample_per_range / total)
-        sample = [tuple(r) for r in df.select(*keys).sample(fraction=fraction, seed=seed).collect()]
+        sampled = df.select(*[F.expr(k).alias(f"_k{i}") for i, k in enumerate(sortable)])
+        sample = [tuple(r) for r in sampled.sample(fraction=fraction, seed=seed).collect()]
         sample.sort(key=_sort_key)
         if sample:
             step = len(sample) / ranges
@@ -93,7 +119,7 @@ def assign_ids(
             for b in picked:
                 if not bounds or _sort_key(b) > _sort_key(bounds[-1]):
                     bounds.append(b)
-    ranged = df.withColumn("_range", _range_index(keys, bounds))
+    ranged = df.withColumn("_range", _range_index(sortable, bounds))
     counts = dict(ranged.groupBy("_range").count().collect())
     offsets, running = [], 0
     for i in range(len(bounds) + 1):

@@ -140,8 +140,10 @@ def unresolved_codes(hits: DataFrame, mappings: DataFrame, strict: bool = False)
 
 
 def distinct_hits(hits: DataFrame) -> DataFrame:
-    """Drop duplicate deliveries: rows with the same hit_id are identical copies."""
-    return hits.dropDuplicates(["hit_id"])
+    """Drop duplicate deliveries. Rows with the same hit_id are identical copies, so a distinct over
+    the selected columns keeps one of each; it is a hash aggregate keyed by hit_id among others,
+    which spreads even a hot code over all tasks."""
+    return hits.distinct()
 
 
 def hit_counts(mappings: DataFrame, hits: DataFrame) -> DataFrame:
