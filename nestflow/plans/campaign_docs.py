@@ -150,11 +150,19 @@ def cards(valid: DataFrame) -> DataFrame:
     )
 
 
-def rules(valid: DataFrame) -> DataFrame:
+def rules(valid: DataFrame, customer_value: str = "value_or_operator") -> DataFrame:
+    """Customer and business rules of every non-null card, stacked and tagged.
+
+    A customer rule's value is its ``value``, or its ``operator_value`` when ``value`` is NULL;
+    with ``customer_value='value'`` it is the ``value`` field alone.
+    """
     card_rows = _cards(valid)
     keys = ["file_name", "idx", "campaign_id", "card_pos"]
+    value = F.col("rule.value")
+    if customer_value == "value_or_operator":
+        value = F.coalesce(value, F.col("rule.operator_value"))
     customer = child_table(card_rows, keys, F.col("card.customerRules"), "rule_pos", element="rule").select(
-        *keys, "rule_pos", F.coalesce(F.col("rule.value"), F.col("rule.operator_value")).alias("value"), "rule"
+        *keys, "rule_pos", value.alias("value"), "rule"
     )
     business = child_table(card_rows, keys, F.col("card.businessRules"), "rule_pos", element="rule").select(
         *keys, "rule_pos", F.col("rule.value").alias("value"), "rule"
@@ -166,6 +174,23 @@ def rules(valid: DataFrame) -> DataFrame:
     return stacked.select(*keys, "rule_type", "rule_pos", "value")
 
 
+def card_rule_counts(valid: DataFrame) -> DataFrame:
+    """Per non-null card: its content id, title and start date, template part and rule counts."""
+    card = F.col("card")
+    return _cards(valid).select(
+        "file_name",
+        "idx",
+        "campaign_id",
+        "card_pos",
+        card.getField("content").getField("id").alias("content_id"),
+        card.getField("content").getField("title").alias("content_title"),
+        card.getField("content").getField("start_date").alias("start_date"),
+        card.getField("design").getField("template_part").alias("template_part"),
+        F.coalesce(F.size(F.filter(card.getField("customerRules"), lambda r: r.isNotNull())), F.lit(0)).cast("int").alias("customer_rules"),
+        F.coalesce(F.size(F.filter(card.getField("businessRules"), lambda r: r.isNotNull())), F.lit(0)).cast("int").alias("business_rules"),
+    )
+
+
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return valid_campaigns(checked_records(_files(spark, folder)))
 
