@@ -10,10 +10,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nestflow.functions.timeparts import utc_day
 from nestflow.operators import links, sketches
-from nestflow.sources.tables import read_table
+from nestflow.sources.tables import evolve_table, read_table
 
 # The registration time stamped on new mappings by the batch jobs.
 REGISTERED_AT = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -131,3 +132,14 @@ def register_then_resolve(spark: SparkSession, folder: str, now: dt.datetime = R
     new_rows, _ = links.shorten(read_table(spark, folder, "link_requests"), mappings, now)
     enlarged = mappings.unionByName(new_rows.drop("request_id"))
     return links.resolve(_hits(spark, folder), enlarged)
+
+
+def evolve_mapping_table(spark: SparkSession, table: str) -> DataFrame:
+    """Bring a stored catalog mapping table up to the current mapping schema, in place.
+
+    Columns the table lacks are added as nullable (old rows read NULL there); no column is
+    dropped, renamed or retyped, and a table already at the current schema is left alone, so
+    the job can be rerun safely. Returns the table as read back after the change.
+    """
+    evolve_table(spark, table, StructType.fromDDL(links.MAPPING_SCHEMA))
+    return spark.table(table)

@@ -117,3 +117,31 @@ def test_flatten_raises_on_name_collision(spark):
     df = spark.createDataFrame([({"b": 1}, 2)], "a struct<b:int>, a_B int")
     with pytest.raises(NameCollision):
         flatten(df)
+
+
+def test_flatten_declared_profiles_one_row_per_item(spark):
+    from nestflow.plans.profiles import PROFILE_SCHEMA
+
+    # Made-up profile documents: items, an order without items, no orders, a null user.
+    bodies = [
+        '{"user":{"name":"Ann","age":30,"address":{"city":"Oslo","zip":"0150"},'
+        '"orders":[{"id":1,"items":[{"sku":"x","qty":2},{"sku":"y","qty":1}]},{"id":2,"items":[]}]},'
+        '"score":1.5}',
+        '[{"user":{"name":"Bo","orders":null}},{"user":{"name":"Cy","orders":[]},"score":2}]',
+        '{"user":null,"score":"not a number"}',
+    ]
+    declared = files.read_records_with_schema(docs(spark, bodies), PROFILE_SCHEMA)
+    flat = flatten(declared, mode="full")
+    assert flat.columns == [
+        "file_name", "idx", "user_name", "user_age", "user_address_city", "user_address_zip",
+        "user_orders_id", "user_orders_items_sku", "user_orders_items_qty", "score",
+    ]
+    rows = sorted(tuple(r) for r in flat.fillna("").fillna(-1).collect())
+    assert rows == sorted([
+        ("f000.json", 0, "Ann", 30, "Oslo", "0150", 1, "x", 2, 1.5),
+        ("f000.json", 0, "Ann", 30, "Oslo", "0150", 1, "y", 1, 1.5),
+        ("f000.json", 0, "Ann", 30, "Oslo", "0150", 2, "", -1, 1.5),
+        ("f001.json", 0, "Bo", -1, "", "", -1, "", -1, -1.0),
+        ("f001.json", 1, "Cy", -1, "", "", -1, "", -1, 2.0),
+        ("f002.json", 0, "", -1, "", "", -1, "", -1, -1.0),
+    ])

@@ -98,3 +98,22 @@ def test_case_clashes_and_duplicates(spark):
 def test_repair_fills_only_missing_codes(spark):
     got = {r.id: r.short_code for r in links.repair_missing_codes(mappings(spark)).collect()}
     assert got == {1: "b", 27: "B", 2: "c", 3: "d", 4: "c"}
+
+
+def test_evolve_mapping_table_adds_columns_once(spark):
+    import uuid
+
+    from nestflow.plans.links import evolve_mapping_table
+    from nestflow.session import new_work_dir
+
+    name = f"old_mappings_{uuid.uuid4().hex[:8]}"
+    old = spark.createDataFrame([(1, "https://a.example/x", "b"), (2, None, None)], "id bigint, long_url string, short_code string")
+    old.write.option("path", f"{new_work_dir(spark, 'tables')}/{name}").saveAsTable(name)
+    first = evolve_mapping_table(spark, name)
+    assert [(f.name, f.dataType.simpleString()) for f in first.schema.fields] == [
+        ("id", "bigint"), ("long_url", "string"), ("short_code", "string"),
+        ("hit_count", "int"), ("created_at", "timestamp_ntz"),
+    ]
+    again = evolve_mapping_table(spark, name)
+    assert again.schema == first.schema
+    assert sorted(tuple(r) for r in again.collect()) == [(1, "https://a.example/x", "b", None, None), (2, None, None, None, None)]
