@@ -121,9 +121,13 @@ def append_rows(df: DataFrame, target: str, check_empty: bool = True) -> int:
 def evolve_table(spark: SparkSession, target: str, schema: StructType) -> list[str]:
     """Add the columns of ``schema`` that the catalog table lacks, as nullable; drop nothing.
 
-    Returns the names of the columns added; a second run adds none.
+    Returns the names of the columns added; a second run adds none. A column that exists with
+    another type raises ``ValueError``: retyping stored data is not an evolution this job makes.
     """
-    existing = {f.name.lower() for f in spark.table(target).schema.fields}
+    existing = {f.name.lower(): f.dataType for f in spark.table(target).schema.fields}
+    retyped = [f.name for f in schema.fields if f.name.lower() in existing and existing[f.name.lower()] != f.dataType]
+    if retyped:
+        raise ValueError(f"columns stored with another type: {', '.join(retyped)}")
     missing = [f for f in schema.fields if f.name.lower() not in existing]
     if missing:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in missing)

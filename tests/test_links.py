@@ -117,3 +117,19 @@ def test_evolve_mapping_table_adds_columns_once(spark):
     again = evolve_mapping_table(spark, name)
     assert again.schema == first.schema
     assert sorted(tuple(r) for r in again.collect()) == [(1, "https://a.example/x", "b", None, None), (2, None, None, None, None)]
+
+
+def test_evolve_refuses_to_retype_a_column(spark):
+    import uuid
+
+    import pytest
+
+    from nestflow.plans.links import evolve_mapping_table
+    from nestflow.session import new_work_dir
+
+    name = f"odd_mappings_{uuid.uuid4().hex[:8]}"
+    old = spark.createDataFrame([("1", "https://a.example/x")], "id string, long_url string")
+    old.write.option("path", f"{new_work_dir(spark, 'tables')}/{name}").saveAsTable(name)
+    with pytest.raises(ValueError, match="id"):
+        evolve_mapping_table(spark, name)
+    assert spark.table(name).columns == ["id", "long_url"]
