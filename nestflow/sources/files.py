@@ -113,10 +113,14 @@ def read_records_with_schema(df: DataFrame, schema: StructType, text_col: str =
     Malformed texts give one row with idx and all fields NULL; records that are not objects give
     a row of NULL fields; values of the wrong kind read NULL (see ``bind``).
     """
-    root = strict_json_root(text_col)
-    parsed = df.select(*keep, root.alias("_root"))
-    records = F.coalesce(as_array(F.col("_root")), F.array(F.col("_root")))
-    good = parsed.filter(F.col("_root").isNotNull()).select(*keep, F.posexplode(records).alias("idx", "_record"))
-    bad = parsed.filter(F.col("_root").isNull()).select(*keep, F.lit(None).cast("int").alias("idx"), F.lit(None).cast("variant").alias("_record"))
+    root = F.col("_root")
+    parsed = df.select(*keep, strict_json_root(text_col).alias("_root"))
+    # One scan: every text becomes an array of (idx, record) pairs, a malformed one a single pair
+    # of NULLs, and the pairs are inlined to rows (an empty root array gives none).
+    missing = F.struct(F.lit(None).cast("int").alias("idx"), F.lit(None).cast("variant").alias("_record"))
+    indexed = F.transform(
+        F.coalesce(as_array(root), F.array(root)), lambda rec, i: F.struct(i.alias("idx"), rec.alias("_record"))
+    )
+    records = parsed.select(*keep, F.inline(F.when(root.isNull(), F.array(missing)).otherwise(indexed)))
     bound = bind("_record", schema).alias("_bound")
-    return good.unionByName(bad).select(*keep, "idx", bound).select(*keep, "idx", "_bound.*")
+    return records.select(*keep, "idx", bound).select(*keep, "idx", "_bound.*")
