@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 # Runs of letters, digits and underscores, and runs of other visible characters.
 TOKEN = r"[\p{L}\p{M}\p{N}_]+|[^\p{L}\p{M}\p{N}_\s]+"
-SYMBOLS = "#*$%&|<>"
+WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+SYMBOL = r"[#*$%&|<>]"
 BUCKETS = 10_000
 TRUSTED_ROWS = 20_000
 LEAST_SCORE = -0.25
@@ -37,13 +38,13 @@ def _words_in_repeats(words: Column) -> Column:
     def covered(windows: Column) -> Column:
         hashes = F.transform(windows, lambda w: w["hash"])
         return F.when(F.size(F.array_distinct(hashes)) == F.size(windows), F.lit(0)).otherwise(
-            _let(F.array_sort(windows), lambda by_hash: _spanned(_starts(by_hash)))
+            _let(F.sort_array(windows), lambda by_hash: _spanned(_starts(by_hash)))
         )
 
     def _starts(by_hash: Column) -> Column:
         alike = lambda w, k: F.coalesce(F.get(by_hash, k)["hash"] == w["hash"], F.lit(False))
         repeated = F.filter(by_hash, lambda w, k: alike(w, k - 1) | alike(w, k + 1))
-        return F.array_sort(F.transform(repeated, lambda w: w["at"]))
+        return F.sort_array(F.transform(repeated, lambda w: w["at"]))
 
     def _spanned(starts: Column) -> Column:
         first = F.struct(F.lit(0).alias("total"), F.lit(-3).alias("last"))
@@ -62,17 +63,19 @@ def _words_in_repeats(words: Column) -> Column:
 def text_measures(text: Column) -> Column:
     """A struct of counts over the whole text; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    without = lambda characters: F.length(F.translate(text, characters, ""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, " \t\x0b\x0c\r", "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
     words = F.filter(F.split(text, WORD_BREAK), lambda word: word != "")
-    counts = _let(words, lambda w: F.struct(F.size(w).alias("words"), _words_in_repeats(w).alias("repeated")))
-    return F.struct(
-        counts["words"].cast("long").alias("n_words"),
-        without(" \t\n\x0b\x0c\r").cast("long").alias("word_chars"),
-        (F.length(text) - without(SYMBOLS)).cast("long").alias("n_symbols"),
-        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        counts["repeated"].cast("long").alias("n_repeat_words"),
-    )
+
+    def counted(w: Column) -> Column:
+        return F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+            _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            _words_in_repeats(w).cast("long").alias("n_repeat_words"),
+        )
+
+    return _let(words, counted)
 
 
 def ngram_buckets(text: Column, buckets: int = BUCKETS) -> Column:
