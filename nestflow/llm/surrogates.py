@@ -233,5 +233,5 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     between = F.split(old, ANY_PATTERN, -1)
     joined = F.array_join(F.zip_with(between, F.col("_new.new"), lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")
     new_text = F.when(F.col("_new").isNull(), old).otherwise(joined)
-    result = packed.join(by_row, same_row, "left")
+    result = packed.join(by_row.hint("merge"), same_row, "left")
     return result.select(*[(new_text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
