@@ -21,8 +21,15 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+# Field metadata that names the JSON key to read, where it differs from the column's name.
+JSON_KEY = "json_key"
+
+# Texts above this size are split into records before they are parsed: a variant, the form parsed
+# values have, holds at most 128 MiB.
+LARGE_TEXT_BYTES = 64 * 1024 * 1024
+
 # Date-time text accepted for TIMESTAMP_NTZ fields: yyyy-mm-ddThh:mm:ss.
-DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,10 +48,12 @@ def is_strict_json(text: Column | str) -> Column:
     twice inside a bracket, once as ``[text]`` and once as ``[text,null]``. A single value gives
     arrays of one and two elements. Trailing text, several values or an early closing bracket
     change one of the two sizes; empty text gives an empty array. Duplicate keys, NaN, unquoted
-    keys and trailing commas fail to parse. NULL text is not JSON.
+    keys and trailing commas fail to parse. NULL text is not JSON. Texts too large to parse at once
+    are judged by their records (see ``strict_json_records``).
     """
     t = _col(text)
-    ok = (_wrapped_size(t, "]") == 1) & (_wrapped_size(t, ",null]") == 2)
+    small = (_wrapped_size(t, "]") == 1) & (_wrapped_size(t, ",null]") == 2)
+    ok = F.when(F.octet_length(t) <= LARGE_TEXT_BYTES, small).otherwise(_large_records(t).isNotNull())
     return F.coalesce(ok, F.lit(False))
 
 
@@ -57,6 +66,25 @@ def strict_json_root(text: Column | str) -> Column:
     return F.when(is_strict_json(t), root)
 
 
+def _large_records(text: Column) -> Column:
+    """The elements of a large root array, each parsed by itself; NULL if it isn't an array.
+
+    Elements that are bare strings are read as JSON where they are valid JSON. An element that is too
+    large by itself raises an error rather than being lost.
+    """
+    parsed = lambda e: F.coalesce(F.try_parse_json(e), e.cast("variant"), F.parse_json(F.lit("null")))
+    elements = F.transform(F.from_json(text, "array<string>"), parsed)
+    return F.when(text.rlike(r"\A\s*\[") & text.rlike(r"\]\s*\z"), elements)
+
+
+def strict_json_records(text: Column | str) -> Column:
+    """The records of strict JSON text: a root array's elements, or the one root value; else NULL."""
+    t = _col(text)
+    root = strict_json_root(t)
+    small = F.when(root.isNotNull(), F.coalesce(as_array(root), F.array(root)))
+    return F.when(F.octet_length(t) <= LARGE_TEXT_BYTES, small).otherwise(_large_records(t))
+
+
 def as_array(v: Column) -> Column:
     """The elements of a JSON array value, or NULL for any other value."""
     return F.try_variant_get(v, "$", "array<variant>")
@@ -157,7 +185,9 @@ def _kind_sql(x: str, name: str) -> str:
 
 
 def _date_time_sql(root: str, path: str, x: str) -> str:
-    return f"({_kind_sql(x, 'STRING')} AND {_get_sql(root, path, 'string')} RLIKE {_q(DATE_TIME_PATTERN)})"
+    text = _get_sql(root, path, "string")
+    real = f"try_to_timestamp({text}, 'yyyy-MM-dd\\'T\\'HH:mm:ss') IS NOT NULL"
+    return f"({_kind_sql(x, 'STRING')} AND {text} RLIKE {_q(DATE_TIME_PATTERN)} AND {real})"
 
 
 def _child(path: str, name: str) -> str:
@@ -167,7 +197,7 @@ def _child(path: str, name: str) -> str:
 def _bind_sql(root: str, dtype: DataType, path: str, depth: int) -> str:
     here = _at_sql(root, path)
     if isinstance(dtype, StructType):
-        fields = ", ".join(f"{_bind_sql(root, f.dataType, _child(path, f.name), depth)} AS `{f.name}`" for f in dtype.fields)
+        fields = ", ".join(f"{_bind_sql(root, f.dataType, _child(path, f.metadata.get(JSON_KEY, f.name)), depth)} AS `{f.name}`" for f in dtype.fields)
         return f"CASE WHEN {_object_sql(here)} THEN struct({fields}) END"
     if isinstance(dtype, ArrayType):
         var = f"e{depth}"
@@ -181,7 +211,7 @@ def _bind_sql(root: str, dtype: DataType, path: str, depth: int) -> str:
     if isinstance(dtype, BooleanType):
         return f"CASE WHEN {_kind_sql(here, 'BOOLEAN')} THEN {_get_sql(root, path, 'boolean')} END"
     if isinstance(dtype, StringType):
-        test = f"{_kind_sql(here, 'STRING')} OR {_number_sql(here)} OR {_kind_sql(here, 'BOOLEAN')}"
+        test = f"{_kind_sql(here, 'STRING')} OR {_number_sql(here)}"
         return f"CASE WHEN {test} THEN {_get_sql(root, path, 'string')} END"
     if isinstance(dtype, TimestampNTZType):
         text = _get_sql(root, path, "string")
@@ -221,7 +251,7 @@ def bind(v: Column | str, dtype: DataType) -> Column:
     Objects bind to structs field by field (missing keys read NULL, other keys are ignored);
     arrays bind element by element, so one element of the wrong kind is a NULL element, not a
     NULL array. Integers take only JSON integers in range (a digit string is not one); strings
-    take strings, and numbers or booleans as their JSON text; doubles take any JSON number;
+    take strings, and numbers as their JSON text; doubles take any JSON number;
     date-times take ``yyyy-mm-ddThh:mm:ss`` text. Every node reads its value by its full path
     from the column (or from the array element), so the expression grows linearly with the schema.
     """

@@ -6,8 +6,8 @@ and decides whether to redirect to it. Every function here takes and returns Dat
 service's per-request work becomes joins, aggregates and windows over whole tables.
 
 Joins on ``short_code`` never force a broadcast: the mapping table grows without bound, so Spark's
-adaptive execution decides from measured sizes, and splits the hot code partitions (one code may
-take a large share of all hits) with its skew-join handling.
+adaptive execution decides from measured sizes. One code may take a large share of all hits, so the
+joins use a computed key, which lets Spark split a hot code's partition.
 """
 
 from __future__ import annotations
@@ -98,11 +98,20 @@ def mappings_by_code(mappings: DataFrame) -> DataFrame:
     )
 
 
+def _join_key(code_col: str) -> Column:
+    """A code as a computed key.
+
+    The mappings come out of an aggregate already partitioned by code. A join on the code itself would
+    reuse that partitioning, and Spark splits a hot partition only if the join has its own exchange.
+    """
+    return F.concat(F.lit("="), F.col(code_col))
+
+
 def resolve_codes(requests: DataFrame, mappings: DataFrame, code_col: str = "short_code") -> DataFrame:
     """Left join of requests to mappings on the exact code; adds ``mapping_id``, ``long_url``, ``found``."""
-    by_code = mappings_by_code(mappings).withColumnRenamed("short_code", "_code")
-    joined = requests.join(by_code, requests[code_col] == by_code["_code"], "left")
-    return joined.withColumn("found", F.col("_code").isNotNull()).drop("_code")
+    by_code = mappings_by_code(mappings).withColumn("_code", _join_key("short_code")).drop("short_code")
+    joined = requests.withColumn("_requested", _join_key(code_col)).join(by_code, F.col("_requested") == F.col("_code"), "left")
+    return joined.withColumn("found", F.col("_code").isNotNull()).drop("_code", "_requested")
 
 
 def redirect_outcome() -> Column:
@@ -133,7 +142,9 @@ def resolve(hits: DataFrame, mappings: DataFrame, key: str = "hit_id") -> DataFr
 def unresolved_codes(hits: DataFrame, mappings: DataFrame, strict: bool = False) -> DataFrame:
     """Requests whose code has no stored mapping; ``strict`` raises if there is any."""
     stored = mappings.filter(F.col("short_code").isNotNull()).select("short_code").distinct()
-    missing = hits.join(stored, "short_code", "left_anti").select(*hits.columns)
+    stored = stored.select(_join_key("short_code").alias("_code"))
+    keyed = hits.withColumn("_requested", _join_key("short_code"))
+    missing = keyed.join(stored, F.col("_requested") == F.col("_code"), "left_anti").select(*hits.columns)
     if strict and not missing.isEmpty():
         raise UnknownShortCode("some requested short codes have no stored mapping")
     return missing

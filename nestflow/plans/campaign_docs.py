@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from nestflow.functions.json import as_array, bind, fits, is_array, is_json_null, is_object, strict_json_root
+from nestflow.functions.json import bind, fits, is_array, is_json_null, is_object, strict_json_records
 from nestflow.operators.discovery import path_occurrences, schema_nodes
 from nestflow.operators.reshape import child_table, union_tagged
 from nestflow.session import new_work_dir, remove_dir, spread
@@ -89,8 +89,8 @@ def checked_records(documents: DataFrame) -> DataFrame:
     Malformed files give one row with idx NULL; otherwise records are the root array's elements
     or the root value. Columns: file_name, received_at, idx, record (variant), reason.
     """
-    parsed = documents.select("file_name", "received_at", strict_json_root("body").alias("_root"))
-    records = F.coalesce(as_array(F.col("_root")), F.array(F.col("_root")))
+    parsed = documents.select("file_name", "received_at", strict_json_records("body").alias("_root"))
+    records = F.col("_root")
     good = parsed.filter(F.col("_root").isNotNull()).select(
         "file_name", "received_at", F.posexplode(records).alias("idx", "record")
     )

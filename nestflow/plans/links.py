@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from nestflow.functions.timeparts import utc_day
 from nestflow.operators import links, sketches
+from nestflow.session import new_work_dir
 from nestflow.sources.tables import evolve_table, read_table
 
 # The registration time stamped on new mappings by the batch jobs.
@@ -28,6 +29,30 @@ def _hits(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "link_hits")
 
 
+def _saved(df: DataFrame, target: str | None, name: str) -> DataFrame:
+    """Write a result to ``target``, or else to a new folder below the shared one, and read it back."""
+    target = target or f"{new_work_dir(df.sparkSession, 'links')}/{name}"
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def register(spark: SparkSession, folder: str, now: dt.datetime, target: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Register the pending requests: (the new mappings with their requests, the enlarged table).
+
+    Below ``target``, by default a new shared folder, are ``registered``, ``rejects`` and ``link_mappings``,
+    the stored mappings with the new ones appended.
+    """
+    target = target or new_work_dir(spark, "registered")
+    mappings = _mappings(spark, folder)
+    new_rows, rejects = links.shorten(read_table(spark, folder, "link_requests"), mappings, now)
+    registered = _saved(new_rows, f"{target}/registered", "registered")
+    _saved(rejects, f"{target}/rejects", "rejects")
+    enlarged = f"{target}/link_mappings"
+    mappings.select(*links.MAPPING_COLUMNS).write.parquet(enlarged)
+    registered.select(*links.MAPPING_COLUMNS).write.mode("append").parquet(enlarged)
+    return registered, spark.read.parquet(enlarged)
+
+
 def resolve_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Every resolve request with its outcome: redirect (302 + location), not_found or invalid_url."""
     return links.resolve(_hits(spark, folder), _mappings(spark, folder))
@@ -39,9 +64,10 @@ def unresolved_codes(spark: SparkSession, folder: str, strict: bool = False) ->
     return links.unresolved_codes(hits, _mappings(spark, folder), strict=strict)
 
 
-def hit_counts_by_code(spark: SparkSession, folder: str) -> DataFrame:
-    """Each mapping's hit count: distinct hit ids that resolve to it."""
-    return links.hit_counts(_mappings(spark, folder), _hits(spark, folder))
+def hit_counts_by_code(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the mapping table with its hit counts filled in; return each mapping's count."""
+    counted = _saved(links.with_hit_counts(_mappings(spark, folder), _hits(spark, folder)), target, "link_mappings")
+    return counted.select("id", "short_code", F.col("hit_count").cast("bigint").alias("hit_count"))
 
 
 def hot_codes_for_cache(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
@@ -80,15 +106,14 @@ def number_hits_in_arrival_order(spark: SparkSession, folder: str, after: int =
     )
 
 
-def shorten_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Shorten requests refused for a URL over the stored column's length limit."""
-    return links.rejected_requests(read_table(spark, folder, "link_requests"))
+def shorten_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Shorten requests refused for a URL over the stored column's length limit, stored as rejects."""
+    return _saved(links.rejected_requests(read_table(spark, folder, "link_requests")), target, "rejects")
 
 
-def shorten_requests(spark: SparkSession, folder: str, now: dt.datetime = REGISTERED_AT) -> DataFrame:
-    """New mapping rows for every accepted shorten request, ids after the stored maximum."""
-    new_rows, _ = links.shorten(read_table(spark, folder, "link_requests"), _mappings(spark, folder), now)
-    return new_rows
+def shorten_requests(spark: SparkSession, folder: str, now: dt.datetime = REGISTERED_AT, target: str | None = None) -> DataFrame:
+    """New mapping rows for every accepted shorten request, stored with the mappings before them."""
+    return register(spark, folder, now, target)[0]
 
 
 def encode_mapping_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,9 +121,9 @@ def encode_mapping_codes(spark: SparkSession, folder: str) -> DataFrame:
     return links.encode_check(_mappings(spark, folder))
 
 
-def repair_missing_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """The mapping table with lost codes filled in from their ids."""
-    return links.repair_missing_codes(_mappings(spark, folder))
+def repair_missing_codes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The mapping table with lost codes filled in from their ids, stored as a new version."""
+    return _saved(links.repair_missing_codes(_mappings(spark, folder)), target, "link_mappings")
 
 
 def duplicate_mapping_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,12 +151,9 @@ def audit_mappings(spark: SparkSession, folder: str) -> DataFrame:
     return links.audit(_mappings(spark, folder))
 
 
-def register_then_resolve(spark: SparkSession, folder: str, now: dt.datetime = REGISTERED_AT) -> DataFrame:
-    """Register pending requests, then resolve every hit against the enlarged table."""
-    mappings = _mappings(spark, folder)
-    new_rows, _ = links.shorten(read_table(spark, folder, "link_requests"), mappings, now)
-    enlarged = mappings.unionByName(new_rows.drop("request_id"))
-    return links.resolve(_hits(spark, folder), enlarged)
+def register_then_resolve(spark: SparkSession, folder: str, now: dt.datetime = REGISTERED_AT, target: str | None = None) -> DataFrame:
+    """Register pending requests, then resolve every hit against the enlarged stored table."""
+    return links.resolve(_hits(spark, folder), register(spark, folder, now, target)[1])
 
 
 def evolve_mapping_table(spark: SparkSession, table: str) -> DataFrame:

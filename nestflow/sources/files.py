@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestflow.functions.json import as_array, bind, is_strict_json, strict_json_root
+from nestflow.functions.json import bind, is_strict_json, strict_json_records
 from nestflow.session import new_work_dir
 
 
@@ -96,10 +96,7 @@ def json_records(df: DataFrame, text_col: str = "body", keep: tuple[str, ...] =
     A root array gives one record per element, in order (null and scalar elements included, an
     empty array none); any other root gives one record with idx 0. Malformed texts give no row.
     """
-    root = strict_json_root(text_col)
-    parsed = df.select(*keep, root.alias("_root")).filter(F.col("_root").isNotNull())
-    records = F.coalesce(as_array(F.col("_root")), F.array(F.col("_root")))
-    return parsed.select(*keep, F.posexplode(records).alias("idx", "record"))
+    return df.select(*keep, F.posexplode(strict_json_records(text_col)).alias("idx", "record"))
 
 
 def records_as_text(records: DataFrame) -> DataFrame:
@@ -113,14 +110,11 @@ def read_records_with_schema(df: DataFrame, schema: StructType, text_col: str =
     Malformed texts give one row with idx and all fields NULL; records that are not objects give
     a row of NULL fields; values of the wrong kind read NULL (see ``bind``).
     """
-    root = F.col("_root")
-    parsed = df.select(*keep, strict_json_root(text_col).alias("_root"))
+    parsed = df.select(*keep, strict_json_records(text_col).alias("_records"))
     # One scan: every text becomes an array of (idx, record) pairs, a malformed one a single pair
     # of NULLs, and the pairs are inlined to rows (an empty root array gives none).
     missing = F.struct(F.lit(None).cast("int").alias("idx"), F.lit(None).cast("variant").alias("_record"))
-    indexed = F.transform(
-        F.coalesce(as_array(root), F.array(root)), lambda rec, i: F.struct(i.alias("idx"), rec.alias("_record"))
-    )
-    records = parsed.select(*keep, F.inline(F.when(root.isNull(), F.array(missing)).otherwise(indexed)))
+    indexed = F.transform("_records", lambda rec, i: F.struct(i.alias("idx"), rec.alias("_record")))
+    records = parsed.select(*keep, F.inline(F.coalesce(indexed, F.array(missing))))
     bound = bind("_record", schema).alias("_bound")
     return records.select(*keep, "idx", bound).select(*keep, "idx", "_bound.*")
