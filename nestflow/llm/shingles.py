@@ -7,11 +7,14 @@ its whole word sequence as its only shingle, and one without words has none.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SEGMENT_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
 
 _random = np.random.Generator(np.random.PCG64(20240229))
 # One random value per byte; upper-case letters take the value of their lower-case form.
@@ -57,8 +60,21 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix(out)
 
 
+def in_slices(batch: pa.RecordBatch, *text_columns: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with a few megabytes of text each, or one row with more."""
+    sizes = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False) for c in text_columns)
+    turns = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+    for start, end in zip([0, *turns], [*turns, batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a null text has none."""
+    slices = in_slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0)
+    return [shingles for part in slices for shingles in _sets(part.column(0), width)]
+
+
+def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     column = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(column):
         return []
