@@ -32,10 +32,27 @@ LARGE_TEXT_BYTES = 64 * 1024 * 1024
 DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+# Everything up to and including the next number with a fraction of zeros only, such as 7.0: marks,
+# whole strings and other numbers are passed over.
+ZERO_FRACTION = (
+    r'\G((?:[^"\d]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|\d++(?!\.0++(?![\deE]))(?:\.\d++)?+)*+\d++\.0++)'
+)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_value(text: Column | str) -> Column:
+    """JSON text as a variant that tells 7.0 from 7; NULL if it does not parse.
+
+    A variant holds 7.0 as a decimal without its fraction, which is then an integer. With an exponent
+    the same number is held as a double.
+    """
+    t = _col(text)
+    return F.try_parse_json(F.when(t.contains(".0"), F.regexp_replace(t, ZERO_FRACTION, "$1e0")).otherwise(t))
+
+
 def _wrapped_size(text: Column, suffix: str) -> Column:
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(suffix)))
     return F.array_size(F.try_variant_get(parsed, "$", "array<variant>"))
@@ -61,7 +78,7 @@ def strict_json_root(text: Column | str) -> Column:
     """The parsed root value of strict JSON text, else NULL."""
     t = _col(text)
     root = F.element_at(
-        F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>"), 1
+        F.try_variant_get(parse_value(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>"), 1
     )
     return F.when(is_strict_json(t), root)
 
@@ -72,7 +89,7 @@ def _large_records(text: Column) -> Column:
     Elements that are bare strings are read as JSON where they are valid JSON. An element that is too
     large by itself raises an error rather than being lost.
     """
-    parsed = lambda e: F.coalesce(F.try_parse_json(e), e.cast("variant"), F.parse_json(F.lit("null")))
+    parsed = lambda e: F.coalesce(parse_value(e), e.cast("variant"), F.parse_json(F.lit("null")))
     elements = F.transform(F.from_json(text, "array<string>"), parsed)
     return F.when(text.rlike(r"\A\s*\[") & text.rlike(r"\]\s*\z"), elements)
 
@@ -137,7 +154,11 @@ def is_boolean(v: Column) -> Column:
 
 def json_text(v: Column) -> Column:
     """A value as text: strings as they are, JSON null as NULL, anything else as its JSON text."""
-    return F.try_variant_get(v, "$", "string")
+    text = F.try_variant_get(v, "$", "string")
+    # Doubles from ten million on would get an exponent that the document need not have.
+    plain = F.try_variant_get(v, "$", "decimal(17,1)")
+    whole = text.rlike(r"^-?[0-9.]+E[0-9]+\z") & (scalar_type(v) == "DOUBLE") & (F.try_variant_get(v, "$", "double") == plain)
+    return F.when(whole, plain.cast("string")).otherwise(text)
 
 
 # bind and fits are generated as one SQL expression and parsed by a single F.expr call: building

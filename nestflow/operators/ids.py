@@ -1,19 +1,14 @@
 """Dense sequential ids in a total order, computed in parallel.
 
 A global ``row_number()`` without a partition runs in one task, and ``monotonically_increasing_id``
-is sparse and depends on how the input is split. Instead the rows are cut into ordered ranges:
-
-1. A bounded sample of the order keys (about ``sample_per_range`` rows per range) gives range
-   bounds as literal key tuples, like Spark's range partitioner. Because the bounds are whole
-   tuples, a first key shared by a third of all rows is still cut into many ranges.
-2. Each row gets its range index from a binary-search ``CASE`` tree over the bounds, generated as
-   one SQL expression (no join). Timestamps are compared as microseconds, so bounds are exact.
-3. One aggregate counts rows per range; only one number per range reaches the driver.
-4. ``row_number()`` within each range, plus the range's cumulative offset, gives the id.
-
-The result does not depend on partitioning: ranges come from key values, and within a range the
-order keys decide. Rows that are equal in every order key are interchangeable, so their relative
-numbering may vary, but the set of ids they take does not.
+is sparse. Here Spark deals the rows into ordered ranges of a few million rows, sorts each and writes
+it with every row's range and place. The sizes of the ranges, one number each, then give the first id
+of each range.
+
+Ranges are cut on the whole tuple of order keys, so a first key shared by a third of all rows is still
+spread over many. The result does not depend on how the input is split. Rows that are equal in every
+order key are interchangeable, so their relative numbering may vary, but the set of ids they take does
+not.
 """
 
 from __future__ import annotations
@@ -21,67 +16,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_RANGE = 2_000_000
-DEFAULT_SAMPLE_PER_RANGE = 64
-MAX_RANGES = 10_000
-
-
-def _sql_literal(value) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, (int, float)):
-        return repr(value)
-    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{text}'"
-
-
-def _sortable(df: DataFrame, name: str) -> str:
-    """SQL for an order key as a value whose literals are exact: timestamps as microseconds."""
-    dtype = df.schema[name].dataType.typeName()
-    quoted = "`" + name.replace("`", "``") + "`"
-    if dtype == "timestamp":
-        return f"unix_micros({quoted})"
-    if dtype == "timestamp_ntz":
-        return f"unix_micros(cast({quoted} AS timestamp))"
-    return quoted
-
+from nestflow.session import new_work_dir
 
-def _greater_or_equal(keys: Sequence[str], bound: tuple) -> str:
-    """SQL for lexicographic ``keys >= bound``; NULL keys sort first, as in ascending order."""
-    cond = None
-    for key, value in reversed(list(zip(keys, bound))):
-        if value is None:
-            # Every key is >= NULL; equality to NULL holds only for NULL.
-            here = "true" if cond is None else f"(CASE WHEN {key} IS NULL THEN {cond} ELSE true END)"
-        else:
-            lit = _sql_literal(value)
-            gt = f"({key} IS NOT NULL AND {key} > {lit})"
-            eq = f"({key} IS NOT NULL AND {key} = {lit})"
-            here = f"({gt} OR {eq})" if cond is None else f"({gt} OR ({eq} AND {cond}))"
-        cond = here
-    return cond
-
-
-def _range_index(keys: Sequence[str], bounds: list[tuple]) -> Column:
-    """Number of bounds <= keys, as one balanced CASE tree over the sorted bounds."""
-
-    def build(lo: int, hi: int) -> str:
-        # Result lies in [lo, hi]; bounds[lo:hi] are still undecided.
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi) // 2
-        return f"CASE WHEN {_greater_or_equal(keys, bounds[mid])} THEN {build(mid + 1, hi)} ELSE {build(lo, mid)} END"
-
-    return F.expr(build(0, len(bounds)))
-
-
-def _sort_key(row: tuple) -> tuple:
-    return tuple((v is not None, v) for v in row)
+DEFAULT_ROWS_PER_RANGE = 2_000_000
+# Spark's increasing ids hold the partition above this many bits and the row's place below.
+PLACE_BITS = 33
 
 
 def assign_ids(
@@ -90,44 +32,27 @@ def assign_ids(
     after: int | Column = 0,
     out: str = "id",
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    sample_per_range: int = DEFAULT_SAMPLE_PER_RANGE,
-    seed: int = 17,
+    work: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = after + 1, after + 2, ... to the rows of ``df`` in ``order_by`` order.
 
     ``after`` may be a number or a one-value scalar column (for example a scalar subquery over the
-    stored table's maximum id).
+    stored table's maximum id). The sorted rows are kept in ``work``, by default a new shared folder,
+    which the result reads.
     """
-    keys = [F.col(c) for c in order_by]
-    sortable = [_sortable(df, c) for c in order_by]
-    total = df.count()
-    if total == 0:
-        return df.withColumn(out, F.lit(None).cast("bigint")).limit(0)
-    # At least one range per shuffle partition, so even a modest table is numbered by many tasks
-    # (a single range would make Spark plan the window as one partition).
-    wanted = max(math.ceil(total / rows_per_range), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranges = max(1, min(MAX_RANGES, wanted, total))
-    bounds: list[tuple] = []
-    if ranges > 1:
-        fraction = min(1.0, ranges * sample_per_range / total)
-        sampled = df.select(*[F.expr(k).alias(f"_k{i}") for i, k in enumerate(sortable)])
-        sample = [tuple(r) for r in sampled.sample(fraction=fraction, seed=seed).collect()]
-        sample.sort(key=_sort_key)
-        if sample:
-            step = len(sample) / ranges
-            picked = [sample[min(len(sample) - 1, int(step * i))] for i in range(1, ranges)]
-            for b in picked:
-                if not bounds or _sort_key(b) > _sort_key(bounds[-1]):
-                    bounds.append(b)
-    ranged = df.withColumn("_range", _range_index(sortable, bounds))
-    counts = dict(ranged.groupBy("_range").count().collect())
-    offsets, running = [], 0
-    for i in range(len(bounds) + 1):
-        offsets.append(running)
-        running += counts.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_range") + 1)
-    after_col = after if isinstance(after, Column) else F.lit(after)
-    window = Window.partitionBy("_range").orderBy(*[k.asc_nulls_first() for k in keys])
-    return ranged.withColumn(
-        out, after_col.cast("bigint") + offset + F.row_number().over(window).cast("bigint")
-    ).drop("_range")
+    spark = df.sparkSession
+    ranges = max(math.ceil(df.count() / rows_per_range), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys = [F.col(c).asc_nulls_first() for c in order_by]
+    folder = f"{work or new_work_dir(spark, 'ids')}/sorted"
+    placed = df.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys).withColumn("_place", F.monotonically_increasing_id())
+    placed.write.parquet(folder)
+    rows = spark.read.schema(placed.schema).parquet(folder)
+    rows = rows.withColumns({"_range": F.shiftright("_place", PLACE_BITS), "_place": F.col("_place").bitwiseAND((1 << PLACE_BITS) - 1)})
+    before, running = [], 0
+    for number, size in sorted(rows.groupBy("_range").count().collect()):
+        before.append((number, running))
+        running += size
+    starts = F.broadcast(spark.createDataFrame(before, "_range bigint, _before bigint"))
+    first = (after if isinstance(after, Column) else F.lit(after)).cast("bigint") + 1
+    numbered = rows.join(starts, "_range").withColumn(out, first + F.col("_before") + F.col("_place"))
+    return numbered.select(*[c for c in df.columns if c != out], out)

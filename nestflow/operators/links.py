@@ -25,6 +25,10 @@ from nestflow.operators.ids import assign_ids
 MAX_URL_LENGTH = 2048
 MAPPING_COLUMNS = ["id", "long_url", "short_code", "hit_count", "created_at"]
 MAPPING_SCHEMA = "id bigint, long_url string, short_code string, hit_count int, created_at timestamp_ntz"
+AUDIT_COLUMNS = [
+    "rows", "null_codes", "wrong_codes", "duplicate_ids", "duplicate_codes", "case_clash_codes",
+    "null_urls", "over_long_urls", "invalid_urls",
+]
 
 REDIRECT = "redirect"
 NOT_FOUND = "not_found"
@@ -302,38 +306,28 @@ def invalid_stored_urls(mappings: DataFrame) -> DataFrame:
 def audit(mappings: DataFrame) -> DataFrame:
     """One-row integrity report over the whole mapping table.
 
-    Three keyed counts (per id, per code, per folded code) are joined back as small per-key
-    aggregates; the totals are then one global aggregate with per-task partial sums.
+    The checks of single rows take one scan. Repeated keys are counted by adding the sizes of groups
+    above one, so nothing is joined back to the table.
     """
-    m = mappings.select("id", "short_code", "long_url")
-    id_counts = m.groupBy("id").agg(F.count(F.lit(1)).alias("_id_n"))
-    code_counts = (
-        m.filter(F.col("short_code").isNotNull())
-        .groupBy("short_code")
-        .agg(F.count(F.lit(1)).alias("_code_n"))
-        .withColumn("_folded", fold_ascii_lower(F.col("short_code")))
-    )
-    folded = code_counts.groupBy("_folded").agg(F.count(F.lit(1)).alias("_fold_codes"))
-    code_info = code_counts.join(folded, "_folded").drop("_folded")
-    joined = m.join(id_counts, "id", "left").join(code_info, "short_code", "left")
-    code = base62_code("id")
-    has_code = F.col("short_code").isNotNull()
-    has_url = F.col("long_url").isNotNull()
-
-    def count_if(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-
-    return joined.agg(
+    code, has_code, has_url = base62_code("id"), F.col("short_code").isNotNull(), F.col("long_url").isNotNull()
+    rows = mappings.agg(
         F.count(F.lit(1)).alias("rows"),
-        count_if(~has_code).alias("null_codes"),
-        count_if(has_code & (F.col("short_code") != code)).alias("wrong_codes"),
-        count_if(F.col("_id_n") > 1).alias("duplicate_ids"),
-        count_if(has_code & (F.col("_code_n") > 1)).alias("duplicate_codes"),
-        count_if(has_code & (F.col("_fold_codes") > 1)).alias("case_clash_codes"),
-        count_if(~has_url).alias("null_urls"),
-        count_if(has_url & (url_length("long_url") > MAX_URL_LENGTH)).alias("over_long_urls"),
-        count_if(has_url & ~is_valid_uri_reference("long_url")).alias("invalid_urls"),
+        F.count_if(~has_code).alias("null_codes"),
+        F.count_if(has_code & (F.col("short_code") != code)).alias("wrong_codes"),
+        F.count_if(~has_url).alias("null_urls"),
+        F.count_if(has_url & (url_length("long_url") > MAX_URL_LENGTH)).alias("over_long_urls"),
+        F.count_if(has_url & ~is_valid_uri_reference("long_url")).alias("invalid_urls"),
+    )
+    ids = check_unique(mappings, ["id"]).agg(F.sum("n").alias("duplicate_ids"))
+    codes = mappings.where(has_code).groupBy("short_code").agg(F.count(F.lit(1)).alias("n"))
+    folded = codes.groupBy(fold_ascii_lower(F.col("short_code"))).agg(
+        F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("repeated"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("codes")
+    )
+    clashes = folded.agg(
+        F.sum("repeated").alias("duplicate_codes"), F.sum(F.when(F.col("codes") > 1, F.col("n"))).alias("case_clash_codes")
     )
+    parts = rows.unionByName(ids, allowMissingColumns=True).unionByName(clashes, allowMissingColumns=True)
+    return parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in AUDIT_COLUMNS])
 
 
 def outcomes_daily(hits: DataFrame, mappings: DataFrame) -> DataFrame:

@@ -1,57 +1,32 @@
 """Bounded-memory summaries: frequent items and distinct counts.
 
-``frequent_items`` keeps at most ``capacity`` counters per task (the Misra-Gries summary, fed one
-Arrow batch at a time), so memory does not grow with the number of distinct values. Summaries are
-mergeable: the per-task counters are summed per value in one small aggregate. Each estimate is at
-most ``N / (capacity + 1)`` below the true count and never above it.
-
-``distinct_per_group`` uses Spark's HyperLogLog++ aggregate, which keeps a fixed-size register set
-per group and merges partial sketches across tasks.
+Both are Spark's own sketches. Each task fills one of a fixed size, and Spark merges them, so memory does
+not grow with the number of distinct values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def frequent_items(df: DataFrame, col: str, capacity: int) -> DataFrame:
-    """(value, est_count) candidates whose estimate is within N/(capacity+1) below the true count."""
-
-    # Defined inside the function so that it ships to Python workers by value.
-    def misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[col].value_counts(dropna=False)
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count from every counter and drop the
-                # non-positive ones: each unit removed is charged to capacity+1 distinct values.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({col: list(counters.index), "count": counters.to_numpy(dtype="int64")})
-
-    schema = f"`{col}` {df.schema[col].dataType.simpleString()}, count bigint"
-    summaries = df.select(col).mapInPandas(misra_gries, schema)
-    return summaries.groupBy(col).agg(F.sum("count").alias("est_count"))
+# The frequent-items sketch is off by at most 3.5 rows for each of its slots' share of all rows.
+SKETCH_ERROR = 3.5
 
 
 def heavy_hitters(df: DataFrame, col: str, share: float, error: float) -> DataFrame:
     """Values taking at least ``share`` of all rows, with counts exact to within ``error`` * N.
 
-    Every value with true share >= ``share`` is returned; none below ``share - error``.
+    Every value with true share >= ``share`` is returned; none below ``share - error``. The number of
+    rows and the sketch come from one pass.
     """
-    total = df.count()
-    capacity = int(2 / error) + 1
-    threshold = (share - error / 2) * total
-    return (
-        frequent_items(df, col, capacity)
-        .filter(F.col("est_count") >= F.lit(threshold))
-        .withColumn("est_count", F.col("est_count").cast("bigint"))
-    )
+    most = math.ceil(1 / (share - error)) + 1
+    slots = max(most, math.ceil(2 * SKETCH_ERROR / error))
+    name = "`" + col.replace("`", "``") + "`"
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k({name}, {most}, {slots})").alias("top"))
+    rows = found.select("n", F.inline("top").alias(col, "est_count"))
+    return rows.where(F.col("est_count") >= (share - error / 2) * F.col("n")).select(col, "est_count")
 
 
 def distinct_per_group(df: DataFrame, group: list[Column | str], col: str, rsd: float = 0.01) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from nestflow.functions.json import bind, fits, is_array, is_json_null, is_object, strict_json_records
+from nestflow.functions.json import bind, fits, is_array, is_json_null, is_object, parse_value, strict_json_records
 from nestflow.operators.discovery import path_occurrences, schema_nodes
 from nestflow.operators.reshape import child_table, union_tagged
 from nestflow.session import new_work_dir, remove_dir, spread
@@ -252,7 +252,7 @@ def normalize_campaign_files(spark: SparkSession, folder: str, root: str | None
     staged_path = f"{root}/_staging/{uuid.uuid4().hex}"
     checked = checked_records(_files(spark, folder)).withColumn("record", F.to_json("record"))
     checked.write.parquet(staged_path)
-    checked = spark.read.parquet(staged_path).withColumn("record", F.parse_json("record"))
+    checked = spark.read.parquet(staged_path).withColumn("record", parse_value("record"))
     valid = valid_campaigns(checked)
     frames = {
         "campaigns": headers(valid),

@@ -133,3 +133,16 @@ def test_evolve_refuses_to_retype_a_column(spark):
     with pytest.raises(ValueError, match="id"):
         evolve_mapping_table(spark, name)
     assert spark.table(name).columns == ["id", "long_url"]
+
+
+def test_audit_counts_rows_of_repeated_keys(spark):
+    rows = [
+        (1, "https://a.example/", "b"), (1, None, "b"), (2, "a b", "c"), (3, "x" * 2049, None),
+        (4, "https://a.example/", "C"), (None, "https://a.example/", "zz"),
+    ]
+    df = spark.createDataFrame([(i, u, c, 0, NOW) for i, u, c in rows], links.MAPPING_SCHEMA)
+    assert links.audit(df).first().asDict() == {
+        "rows": 6, "null_codes": 1, "wrong_codes": 1, "duplicate_ids": 2, "duplicate_codes": 2,
+        "case_clash_codes": 2, "null_urls": 1, "over_long_urls": 1, "invalid_urls": 1,
+    }
+    assert set(links.audit(df.limit(0)).first()) == {0}

@@ -2,9 +2,10 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from nestflow.functions import json as strict
+from nestflow.functions.paths import extract_fields
 from nestflow.functions.uri import is_valid_uri_reference
 from nestflow.operators import discovery, links
 from nestflow.plans import links as link_jobs
@@ -97,3 +98,26 @@ def test_loads_are_reported(spark, tmp_path):
     assert orders.extract_order_files(spark, str(tmp_path), target).count() == 2
     assert orders.extract_order_files(spark, str(tmp_path), target).count() == 4
     assert [(r.records, r.inserted) for r in spark.read.parquet(f"{target}_loads").collect()] == [(2, 2), (2, 2)]
+
+
+def test_numbers_keep_their_fraction(spark):
+    body = r'{"a": 7.0, "b": [1.0, 1, 2.50, 1.0e2], "c": "x 7.0, \" 8.0]", "d": 7, "e": 12345678.0, "f": -0.5, "g": 12345678901234567890}'
+    docs = spark.createDataFrame([("f", body)], "file_name string, body string")
+    records = files.json_records(docs)
+    fields = [(k, k) for k in "abcdefg"]
+    assert tuple(extract_fields(records, "record", fields).first()) == (
+        "7.0", "[1.0, 1, 2.5, 100.0]", 'x 7.0, " 8.0]', "7", "12345678.0", "-0.5", "12345678901234567890",
+    )
+    schema = StructType([StructField("a", LongType()), StructField("d", LongType())])
+    assert tuple(files.read_records_with_schema(docs, schema, keep=()).first())[1:] == (None, 7)
+    assert not records.select(strict.fits("record", schema)).first()[0]
+    # Written as text and parsed again, a number is still of the same kind.
+    again = files.records_as_text(records).select(strict.parse_value("record").alias("record"))
+    assert not again.select(strict.fits("record", schema)).first()[0]
+
+
+def test_long_strings_with_many_escapes_parse(spark):
+    body = '{"a": "' + r"\"\\ 1.0 " * 200_000 + '", "b": 3.0}'
+    docs = spark.createDataFrame([("f", body)], "file_name string, body string")
+    row = extract_fields(files.json_records(docs), "record", [("a", "a"), ("b", "b")]).first()
+    assert row.a == '"\\ 1.0 ' * 200_000 and row.b == "3.0"
