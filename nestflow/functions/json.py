@@ -77,10 +77,14 @@ def is_strict_json(text: Column | str) -> Column:
 def strict_json_root(text: Column | str) -> Column:
     """The parsed root value of strict JSON text, else NULL."""
     t = _col(text)
-    root = F.element_at(
-        F.try_variant_get(parse_value(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>"), 1
-    )
-    return F.when(is_strict_json(t), root)
+
+    # The checks are those of is_strict_json; as a lambda's argument, the parsed text serves them and
+    # the result.
+    def only_value(parsed: Column) -> Column:
+        values = as_array(parsed)
+        return F.when((F.array_size(values) == 1) & (_wrapped_size(t, ",null]") == 2), F.element_at(values, 1))
+
+    return F.element_at(F.transform(F.array(parse_value(F.concat(F.lit("["), t, F.lit("]")))), only_value), 1)
 
 
 def _large_records(text: Column) -> Column:

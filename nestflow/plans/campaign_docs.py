@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -303,7 +303,10 @@ def merged_campaigns(store: DataFrame, valid: DataFrame) -> DataFrame:
         F.coalesce(c.getField("cards"), F.array()).cast(store.schema["cards"].dataType).alias("cards"),
         "updated_at",
     ).select(*store.columns)
-    return store.join(incoming.select("id"), "id", "left_anti").select(*store.columns).unionByName(incoming)
+    # A window over both, rather than a join with the incoming ids, parses the documents once.
+    both = store.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
+    newest = F.max("_new").over(Window.partitionBy("id"))
+    return both.withColumn("_newest", newest).where("_new = _newest").select(*store.columns)
 
 
 def upsert_campaigns(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
