@@ -11,6 +11,8 @@ All steps are Spark expressions and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ _SECRET_LEAD = r"""(?i:password|passwd|secret|token|api[_-]?key)\s{0,2}[=:]\s{0,
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]*[\p{L}\p{N}])+",
     "name": rf"(?<![\p{{L}}\p{{N}}])(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {_NAME}(?: {_NAME})?",
-    "secret": rf"""(?<![\p{{L}}\p{{N}}]){_SECRET_LEAD}[^\s"']{{6,200}}""",
+    "secret": rf"""(?<![\p{{L}}\p{{N}}]){_SECRET_LEAD}[^\s"']{{6,}}+""",
     "access_key": r"(?<![\p{L}\p{N}])A[KS]IA[A-Z0-9]{16}(?![\p{L}\p{N}])",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{N}.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
@@ -64,6 +66,11 @@ def _number(digest: Column, i: Column | int) -> Column:
     return F.conv(F.substring(digest, place, F.lit(2)), 16, 10).cast("int")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed only once, however often lambdas in ``use`` need it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _pick(choices: Column, number: Column) -> Column:
     return F.get(choices, number % F.size(choices))
 
@@ -72,13 +79,14 @@ def _same_shape(value: Column, digest: Column) -> Column:
     """Replace digits by digits and letters by letters of the same case; keep everything else."""
     small = F.when(value.rlike("^[0-9a-f]+$"), F.lit("abcdef")).otherwise(F.lit(_LOWER))
 
-    def drawn(c: Column, i: Column) -> Column:
+    def drawn(c: Column, i: Column, known: Column) -> Column:
         letters = (
-            F.when(c.rlike(r"^\d$"), F.lit(_DIGITS)).when(c.rlike(r"^\p{Lu}$"), F.lit(_UPPER)).when(c.rlike(r"^\p{L}$"), small)
+            F.when(c.rlike(r"^\d$"), F.lit(_DIGITS)).when(c.rlike(r"^\p{Lu}$"), F.lit(_UPPER)).when(c.rlike(r"^\p{L}$"), known["small"])
         )
-        return F.coalesce(F.substring(letters, _number(digest, i) % F.length(letters) + 1, F.lit(1)), c)
+        return F.coalesce(F.substring(letters, _number(known["digest"], i) % F.length(letters) + 1, F.lit(1)), c)
 
-    return F.array_join(F.transform(F.split(value, ""), drawn), "")
+    known = F.struct(digest.alias("digest"), small.alias("small"))
+    return _once(known, lambda k: F.array_join(F.transform(F.split(value, ""), lambda c, i: drawn(c, i, k)), ""))
 
 
 def _card(digits: Column, digest: Column) -> Column:
@@ -149,9 +157,10 @@ def _parts(mention: Column) -> Column:
     short_name = F.array(kept, part("surname", F.get(words, F.lit(1))))
     secret_lead = F.regexp_extract(mention, f"^{_SECRET_LEAD}", 0)
     country = F.regexp_extract(mention, r"^\+\d{1,3}(?=[ .(-])|^\+\d|^", 0)
-    cases = F.when(F.instr(mention, "@") > 0, F.array(part("email", mention)))
+    # Secrets come first: they may hold an @ or look like anything else.
+    cases = F.when(secret_lead != "", F.array(part(None, secret_lead), part("secret", after(secret_lead))))
+    cases = cases.when(F.instr(mention, "@") > 0, F.array(part("email", mention)))
     cases = cases.when(mention.rlike(f"^(?:{PATTERNS['name']})$"), F.when(F.size(words) > 2, full_name).otherwise(short_name))
-    cases = cases.when(secret_lead != "", F.array(part(None, secret_lead), part("secret", after(secret_lead))))
     for kind in ("access_key", "iban", "ip", "ssn"):
         cases = cases.when(mention.rlike(f"^(?:{PATTERNS[kind]})$"), F.array(part(kind, mention)))
     phone = F.array(part(None, country), part("phone", after(country)))

@@ -47,6 +47,16 @@ def test_surrogates_keep_type_and_coreference(spark):
     assert text[None] == text[7] != "bob@x.example.org"
 
 
+def test_secrets_are_replaced_to_their_end(spark):
+    # Made-up credentials: a long signed token, and a password that holds an @.
+    token, password = "eyJh." + "Zx9_q-Lk" * 60 + ".end7", "pa55@Wörd!x"
+    docs = spark.createDataFrame([(1, f"token={token} password: {password} end")], "doc_id long, text string")
+    new_token, new_password = re.fullmatch(r"token=(\S+) password: (\S+) end", replace_personal_data(docs, "key").first().text).groups()
+    assert len(new_token) == len(token) and len(new_password) == len(password)
+    assert not any(token[i : i + 8] in new_token for i in range(len(token) - 7))
+    assert new_password[:4] != "pa55" and "rd!x" not in new_password
+
+
 def test_other_keys_give_other_surrogates(spark):
     docs = spark.createDataFrame(ROWS[:1], "doc_id long, text string")
     first, second, third = (replace_personal_data(docs, key).first().text for key in ("a", "a", "b"))
