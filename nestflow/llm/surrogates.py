@@ -21,20 +21,25 @@ from nestflow.session import new_work_dir
 
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Signor|Господин|господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Signora|Госпожа|госпожа"
-_NAME = r"\p{Lu}[\p{L}\p{M}'’-]*+"
+# A capitalised word; the s of a possessive isn't part of it.
+_NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-](?!s(?!\p{L}))\p{L}[\p{L}\p{M}]*+)*+"
+_INITIAL = r"\p{Lu}\.(?= \p{Lu})"
+_HEX = "[0-9A-Fa-f]{1,4}"
 _SECRET_LEAD = r"""(?i:password|passwd|secret|token|api[_-]?key)\s{0,2}[=:]\s{0,2}["']?"""
 
 # What each kind of personal data looks like, tried in this order at every place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]*[\p{L}\p{N}])+",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {_NAME}(?: {_NAME})?",
+    "name": rf"(?<![\p{{L}}\p{{N}}])(?:{MALE_TITLES}|{FEMALE_TITLES})\.?(?: (?:{_INITIAL}|{_NAME}))++",
     "secret": rf"""(?<![\p{{L}}\p{{N}}]){_SECRET_LEAD}[^\s"']{{6,}}+""",
     "access_key": r"(?<![\p{L}\p{N}])A[KS]IA[A-Z0-9]{16}(?![\p{L}\p{N}])",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+    # Addresses of networks start with four digits, unlike times of day and slices in code.
+    "ipv6": rf"(?<![\p{{L}}\p{{N}}:])(?:{_HEX}(?::{_HEX}){{7}}|[23Ff][0-9A-Fa-f]{{3}}(?::{_HEX}){{0,6}}::(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![\p{{L}}\p{{N}}:])",
     "ip": r"(?<![\p{N}.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
+    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?!\d)",
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
-    "card": r"(?<![\p{L}\p{N}.-])[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\p{N}-])",
+    "card": r"(?<![\p{L}\p{N}.-])(?:[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|2[2-7]\d{2}(?:[ -]?\d{4}){3})(?![\p{N}-])",
 }
 ANY_PATTERN = "|".join(PATTERNS.values())
 
@@ -91,7 +96,10 @@ def _same_shape(value: Column, digest: Column) -> Column:
 
 def _card(digits: Column, digest: Column) -> Column:
     """Card digits of the same network and length that end in a valid check digit."""
-    body = F.concat(F.substring(digits, 1, 1), _same_shape(F.substring(digits, F.lit(3), F.length(digits) - 2), digest))
+    drawn = _same_shape(F.substring(digits, F.lit(3), F.length(digits) - 2), digest)
+    # Of the numbers that start with 2, only those from 22 to 27 are cards.
+    second = F.when(digits.startswith("2"), F.translate(F.substring(drawn, 1, 1), "012789", "345634")).otherwise(F.substring(drawn, 1, 1))
+    body = F.concat(F.substring(digits, 1, 1), second, F.substring(drawn, 2, 40))
 
     def weighed(c: Column, i: Column) -> Column:
         doubled = c.cast("int") * F.when((F.length(digits) - i) % 2 == 0, 2).otherwise(1)
@@ -130,6 +138,8 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     # Addresses from a range that no network uses, and from all of them should that run out.
     first = _number(digest, 0) % 15 + 240 if attempt < 8 else _number(digest, 0) % 223 + 1
     ip = F.concat_ws(".", first.cast("string"), *[_number(digest, i).cast("string") for i in (1, 2, 3)])
+    # The range that is reserved for documentation.
+    ipv6 = F.concat_ws(":", F.lit("2001:0db8"), *[F.substring(digest, 4 * i + 1, 4) for i in range(6)])
     drawn = _same_shape(value, digest)
     # Ten-digit numbers: neither the area nor the exchange starts with 0 or 1.
     digit = lambda n, to: F.translate(F.substring(drawn, n, 1), "01", to)
@@ -137,6 +147,7 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     return (
         F.when(kind == "email", address)
         .when(kind == "ip", ip)
+        .when(kind == "ipv6", ipv6)
         .when((kind == "phone") & (F.length(value) == 10), phone)
         .when(kind == "card", _card(value, digest))
         .when(kind == "access_key", F.concat(F.substring(value, 1, 4), _same_shape(F.substring(value, 5, 16), digest)))
@@ -146,32 +157,83 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     )
 
 
-def _parts(mention: Column) -> Column:
+def _name_parts(mention: Column) -> Column:
+    """The parts of a titled name: its last word is the surname. Initials stay as they are."""
+    words, title = F.split(mention, " "), F.substring_index(mention, " ", 1)
+    given = F.when(title.rlike(f"^(?:{FEMALE_TITLES})\\.?$"), "given_f").otherwise("given_m")
+
+    def word(text: Column, i: Column) -> Column:
+        kind = F.when((i > 0) & ~text.endswith("."), F.when(i == F.size(words) - 1, "surname").otherwise(given))
+        space = F.struct(F.lit(None).cast("string").alias("kind"), F.lit(" ").alias("text"))
+        return F.array(space, F.struct(kind.alias("kind"), text.alias("text")))
+
+    return F.slice(F.flatten(F.transform(words, word)), 2, 1_000_000)
+
+
+def _known_names(text: Column) -> Column:
+    """The words of all titled names of a text, in lower case, with the kind each has where it is first."""
+    titled = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0)), _name_parts))
+    # A single letter says too little to be found again without a title.
+    named = F.filter(titled, lambda p: p["kind"].isNotNull() & (F.length(p["text"]) > 1))
+    return F.array_distinct(F.transform(named, lambda p: F.struct(F.lower(p["text"]).alias("text"), p["kind"].alias("kind"))))
+
+
+def _pattern(known: Column) -> Column:
+    """What to replace in a text: all kinds of personal data, and its known names without a title."""
+    # Longer names come before those they start with.
+    words = F.array_join(F.sort_array(F.array_distinct(known["text"]), asc=False), "|")
+    again = F.concat(
+        F.lit(ANY_PATTERN + r"|(?<![\p{L}\p{M}\p{N}])(?=\p{Lu})(?iu:"), words, F.lit(r")(?![\p{L}\p{M}\p{N}])")
+    )
+    return F.when(F.size(known) > 0, again).otherwise(F.lit(ANY_PATTERN))
+
+
+def _mentions(text: Column) -> Column:
+    """The personal data of a text in order; ``role`` is the kind of a name without a title, else empty."""
+
+    def found(known: Column) -> Column:
+        def with_role(mention: Column) -> Column:
+            at = F.array_position(known["text"], F.lower(mention))
+            role = F.when(at > 0, F.get(known["kind"], (at - 1).cast("int"))).otherwise("")
+            return F.struct(mention.alias("mention"), role.alias("role"))
+
+        return F.transform(F.regexp_extract_all(text, _pattern(known), F.lit(0)), with_role)
+
+    return _once(_known_names(text), found)
+
+
+def _parts(mention: Column, role: Column) -> Column:
     """Split a mention into parts: what identifies someone, with its kind, and what stays as it is."""
     part = lambda kind, text: F.struct(F.lit(kind).cast("string").alias("kind") if not isinstance(kind, Column) else kind.alias("kind"), text.alias("text"))
     after = lambda lead: F.substring(mention, F.length(lead) + 1, F.length(mention))
-    words, title = F.split(mention, " "), F.substring_index(mention, " ", 1)
-    given = F.when(title.rlike(f"^(?:{FEMALE_TITLES})\\.?$"), "given_f").otherwise("given_m")
-    kept = part(None, F.concat(title, F.lit(" ")))
-    full_name = F.array(kept, part(given, F.get(words, F.lit(1))), part(None, F.lit(" ")), part("surname", F.get(words, F.lit(2))))
-    short_name = F.array(kept, part("surname", F.get(words, F.lit(1))))
     secret_lead = F.regexp_extract(mention, f"^{_SECRET_LEAD}", 0)
     country = F.regexp_extract(mention, r"^\+\d{1,3}(?=[ .(-])|^\+\d|^", 0)
-    # Secrets come first: they may hold an @ or look like anything else.
-    cases = F.when(secret_lead != "", F.array(part(None, secret_lead), part("secret", after(secret_lead))))
+    cases = F.when(role != "", F.array(part(role, mention)))
+    # Secrets come next: they may hold an @ or look like anything else.
+    cases = cases.when(secret_lead != "", F.array(part(None, secret_lead), part("secret", after(secret_lead))))
     cases = cases.when(F.instr(mention, "@") > 0, F.array(part("email", mention)))
-    cases = cases.when(mention.rlike(f"^(?:{PATTERNS['name']})$"), F.when(F.size(words) > 2, full_name).otherwise(short_name))
-    for kind in ("access_key", "iban", "ip", "ssn"):
+    cases = cases.when(mention.rlike(f"^(?:{PATTERNS['name']})$"), _name_parts(mention))
+    for kind in ("access_key", "iban", "ipv6", "ip", "ssn"):
         cases = cases.when(mention.rlike(f"^(?:{PATTERNS[kind]})$"), F.array(part(kind, mention)))
     phone = F.array(part(None, country), part("phone", after(country)))
     return cases.when(mention.rlike(f"^(?:{PATTERNS['phone']})$"), phone).otherwise(F.array(part("card", mention)))
 
 
+def _all_groups(ip: Column) -> Column:
+    """An IPv6 address in lower case with all its groups and zeros."""
+    groups = lambda text: F.filter(F.split(text, ":"), lambda g: g != "")
+    start = groups(F.substring_index(ip, "::", 1))
+    end = F.when(F.contains(ip, F.lit("::")), groups(F.substring_index(ip, "::", -1))).otherwise(F.array().cast("array<string>"))
+    zeros = F.array_repeat(F.lit("0"), 8 - F.size(start) - F.size(end))
+    return F.lower(F.array_join(F.transform(F.concat(start, zeros, end), lambda g: F.lpad(g, 4, "0")), ":"))
+
+
 def _identity(kind: Column, text: Column) -> Column:
     """What all ways of writing a value have in common."""
     return (
         F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(text, r"\D", ""))
         .when(kind == "iban", F.replace(text, F.lit(" "), F.lit("")))
+        .when(kind == "ipv6", _all_groups(text))
         .when(kind.isin("email", "given_m", "given_f", "surname"), F.lower(text))
         .otherwise(text)
     )
@@ -220,18 +282,19 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     work = new_work_dir(docs.sparkSession, "surrogates")
     text = F.col(f"`{text_col}`")
     row_keys = [F.col(f"`{id_col}`").alias("_row_id"), F.md5(text).alias("_row_digest")]
-    mentions = docs.select(*row_keys, F.posexplode(F.regexp_extract_all(text, F.lit(ANY_PATTERN), F.lit(0))).alias("at", "mention"))
+    mentions = docs.select(*row_keys, F.posexplode(_mentions(text)).alias("at", "found")).select("_row_id", "_row_digest", "at", "found.*")
     mentions = stored(mentions.distinct(), f"{work}/mentions")
-    parts = mentions.select("mention").distinct().select("mention", F.posexplode(_parts(F.col("mention"))).alias("nth", "part"))
-    parts = parts.select("mention", "nth", "part.*").withColumn("value", _identity(F.col("kind"), F.col("text")))
+    parts = mentions.select("mention", "role").distinct()
+    parts = parts.select("mention", "role", F.posexplode(_parts(F.col("mention"), F.col("role"))).alias("nth", "part"))
+    parts = parts.select("mention", "role", "nth", "part.*").withColumn("value", _identity(F.col("kind"), F.col("text")))
     parts = stored(parts, f"{work}/parts")
     chosen = assign_surrogates(parts.where("kind is not null").select("kind", "value").distinct(), key, work)
 
     new_part = F.when(F.col("kind").isNull(), F.col("text")).otherwise(_written_like(F.col("text"), F.col("kind"), F.col("surrogate")))
-    rewritten = parts.join(chosen, ["kind", "value"], "left").select("mention", F.struct("nth", new_part.alias("new")).alias("part"))
-    rewritten = rewritten.groupBy("mention").agg(F.array_sort(F.collect_list("part")).alias("parts"))
-    rewritten = stored(rewritten.select("mention", F.array_join("parts.new", "").alias("new")), f"{work}/rewritten")
-    by_row = mentions.join(rewritten, "mention").groupBy("_row_id", "_row_digest")
+    rewritten = parts.join(chosen, ["kind", "value"], "left").select("mention", "role", F.struct("nth", new_part.alias("new")).alias("part"))
+    rewritten = rewritten.groupBy("mention", "role").agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    rewritten = stored(rewritten.select("mention", "role", F.array_join("parts.new", "").alias("new")), f"{work}/rewritten")
+    by_row = mentions.join(rewritten, ["mention", "role"]).groupBy("_row_id", "_row_digest")
     by_row = stored(by_row.agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("_new")), f"{work}/by-row")
 
     # The row travels as one struct, so its column names can't clash with those of the join.
@@ -239,7 +302,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     by_row = by_row.toDF("_found_id", "_found_digest", "_new")
     same_row = packed["_row_id"].eqNullSafe(by_row["_found_id"]) & (packed["_row_digest"] == by_row["_found_digest"])
     old = F.col("row")[text_col]
-    between = F.split(old, ANY_PATTERN, -1)
+    between = F.split(old, _once(_known_names(old), _pattern), -1)
     joined = F.array_join(F.zip_with(between, F.col("_new.new"), lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")
     new_text = F.when(F.col("_new").isNull(), old).otherwise(joined)
     result = packed.join(by_row.hint("merge"), same_row, "left")

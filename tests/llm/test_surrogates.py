@@ -57,6 +57,27 @@ def test_secrets_are_replaced_to_their_end(spark):
     assert new_password[:4] != "pa55" and "rd!x" not in new_password
 
 
+def test_whole_names_and_their_later_mentions(spark):
+    # Persons, numbers and addresses are made up for the test.
+    texts = {
+        1: "Mr John Paul Smith's car. John Smith, SMITH and Smith's smithy; Mrs J. Doe-Roe met Doe-Roe. A Smithson.",
+        2: "Smith had no title here.",
+        3: "Cards 2221 0000 0000 0009, 20240101123045; call 555.123.4567 or 555-123-4567.",
+        4: "From 2001:db9::1 and 2001:0DB9:0:0:0:0:0:1 at 12:34:56, x[1::2].",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    text = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
+    names = r"Mr (\w+) (\w+) (\w+)'s car\. (\w+) (\w+), (\w+) and (\w+)'s smithy; Mrs J\. (\w+) met (\w+)\. A Smithson\."
+    john, paul, smith, john2, smith2, capitals, smith3, doe, doe2 = re.fullmatch(names, text[1]).groups()
+    assert not {john, paul, smith, doe} & {"John", "Paul", "Smith", "Doe"} and len({john, paul, smith, doe}) == 4
+    assert (john2, smith2, smith3, capitals, doe2) == (john, smith, smith, smith.upper(), doe)
+    assert text[2] == texts[2]
+    card, dots, dashes = re.fullmatch(r"Cards (2[2-7]\d\d \d{4} \d{4} \d{4}), 20240101123045; call (\d{3}\.\d{3}\.\d{4}) or (\S+)\.", text[3]).groups()
+    assert luhn(card.replace(" ", "")) and card != "2221 0000 0000 0009" and dots.replace(".", "-") == dashes != "555-123-4567"
+    first, second = re.fullmatch(r"From (2001:0db8:\S+) and (\S+) at 12:34:56, x\[1::2\]\.", text[4]).groups()
+    assert first == second
+
+
 def test_other_keys_give_other_surrogates(spark):
     docs = spark.createDataFrame(ROWS[:1], "doc_id long, text string")
     first, second, third = (replace_personal_data(docs, key).first().text for key in ("a", "a", "b"))
