@@ -62,6 +62,8 @@ _SYLLABLES = {
 }
 # Far more draws than any kind needs while its format has room for twice its values.
 MOST_DRAWS = 60
+# After so many draws, e-mail addresses and secrets get one more letter with each.
+DRAWS_OF_SAME_LENGTH = 6
 _LOWER, _UPPER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 
 
@@ -123,12 +125,18 @@ def _name(kind: Column, value: Column, digest: Column, attempt: int) -> Column:
 
 
 def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
-    """A keyed draw for a value; each attempt draws anew, and names grow so they never run out."""
+    """A keyed draw for a value; each attempt draws anew.
+
+    Names, and after some attempts e-mail addresses and secrets, grow so they never run out.
+    """
     hashed = lambda *parts: F.sha2(F.concat_ws("\x1f", F.lit(key), *parts), 256)
     digest = hashed(kind, value, F.lit(str(attempt)))
+    more = max(attempt + 1 - DRAWS_OF_SAME_LENGTH, 0)
+    longer = F.translate(F.substring(digest, -more, more), _DIGITS, "ghijklmnop") if more else F.lit("")
     host = F.substring_index(value, "@", -1)
     address = F.concat(
         _same_shape(F.substring_index(value, "@", 1), digest),
+        longer,
         F.lit("@"),
         # The host depends on the host alone, so colleagues stay colleagues; the domain is reserved.
         _same_shape(F.substring_index(host, ".", 1), hashed(F.lit("host"), host)),
@@ -146,6 +154,7 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     phone = F.concat(digit(1, "29"), F.substring(drawn, 2, 2), digit(4, "38"), F.substring(drawn, 5, 6))
     return (
         F.when(kind == "email", address)
+        .when(kind == "secret", F.concat(drawn, longer))
         .when(kind == "ip", ip)
         .when(kind == "ipv6", ipv6)
         .when((kind == "phone") & (F.length(value) == 10), phone)

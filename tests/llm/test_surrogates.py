@@ -94,5 +94,15 @@ def test_collisions_draw_again(spark):
     assert not {(r.kind, r.surrogate) for r in rows} & set(values)
 
 
+def test_surrogates_never_run_out(spark):
+    # Made-up addresses that use up all of their shape, and a masked password that has only one.
+    values = [("email", f"{i:02d}@corp.example.com") for i in range(100)] + [("email", f"{chr(97 + i)}@x.example.org") for i in range(26)]
+    values.append(("secret", "********"))
+    table = spark.createDataFrame(values, "kind string, value string")
+    rows = assign_surrogates(table, "key", new_work_dir(spark, "test")).collect()
+    assert len(rows) == len({r.surrogate for r in rows}) == len(values)
+    assert not {r.surrogate for r in rows} & {v for _, v in values}
+
+
 def test_empty_table(spark):
     assert replace_personal_data(spark.createDataFrame([], "doc_id long, text string"), "key").count() == 0
