@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 # Field metadata that names the JSON key to read, where it differs from the column's name.
 JSON_KEY = "json_key"
 
-# Texts above this size are split into records before they are parsed: a variant, the form parsed
+# Root arrays above this size are split into records before they are parsed: a variant, the form parsed
 # values have, holds at most 128 MiB.
 LARGE_TEXT_BYTES = 64 * 1024 * 1024
 
@@ -88,14 +88,19 @@ def strict_json_root(text: Column | str) -> Column:
 
 
 def _large_records(text: Column) -> Column:
-    """The elements of a large root array, each parsed by itself; NULL if it isn't an array.
+    """The elements of a large root array, each parsed by itself, or the one other root value; else NULL.
 
+    An object that parses but doesn't fit a variant raises an error rather than counting as malformed.
     Elements that are bare strings are read as JSON where they are valid JSON. An element that is too
     large by itself raises an error rather than being lost.
     """
     parsed = lambda e: F.coalesce(parse_value(e), e.cast("variant"), F.parse_json(F.lit("null")))
     elements = F.transform(F.from_json(text, "array<string>"), parsed)
-    return F.when(text.rlike(r"\A\s*\[") & text.rlike(r"\]\s*\z"), elements)
+    keys = F.json_object_keys(text)
+    well_formed = F.try_parse_json(text).isNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
+    root = F.coalesce(strict_json_root(text), F.when(well_formed, F.parse_json(text)))
+    single = F.element_at(F.transform(F.array(root), lambda v: F.when(v.isNotNull(), F.array(v))), 1)
+    return F.when(~text.rlike(r"\A\s*\["), single).when(text.rlike(r"\]\s*\z"), elements)
 
 
 def strict_json_records(text: Column | str) -> Column:

@@ -23,6 +23,14 @@ def test_large_arrays_are_split_into_records(spark, monkeypatch):
     assert {r.file_name for r in split} == {"a.json", "c.json"}
 
 
+def test_large_objects_are_parsed_whole(spark, monkeypatch):
+    monkeypatch.setattr(strict, "LARGE_TEXT_BYTES", 4)
+    bodies = [' {"order_id": 1, "items": [7.0]} ', '{"order_id": 1} x', '{"order_id": 1', '{"a": 1, "a": 2}', '"a long string"']
+    docs = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "file_name string, body string")
+    rows = docs.select(strict.is_strict_json("body"), F.size(strict.strict_json_records("body"))).collect()
+    assert [tuple(r) for r in rows] == [(True, 1), (False, None), (False, None), (False, None), (True, 1)]
+
+
 def test_line_breaks_and_impossible_dates_are_refused(spark):
     urls = spark.createDataFrame([("https://a.example/",), ("https://a.example/\n",), ("a%2",), ("a%2\n",)], "u string")
     assert [r[0] for r in urls.select(is_valid_uri_reference("u")).collect()] == [True, False, False, False]
