@@ -291,7 +291,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     work = new_work_dir(docs.sparkSession, "surrogates")
     text = F.col(f"`{text_col}`")
     row_keys = [F.col(f"`{id_col}`").alias("_row_id"), F.md5(text).alias("_row_digest")]
-    mentions = docs.select(*row_keys, F.posexplode(_mentions(text)).alias("at", "found")).select("_row_id", "_row_digest", "at", "found.*")
+    # A plain explode would search the texts twice more, to filter those without mentions.
+    mentions = docs.select(*row_keys, F.posexplode_outer(_mentions(text)).alias("at", "found")).where("found is not null")
+    mentions = mentions.select("_row_id", "_row_digest", "at", "found.*")
     mentions = stored(mentions.distinct(), f"{work}/mentions")
     parts = mentions.select("mention", "role").distinct()
     parts = parts.select("mention", "role", F.posexplode(_parts(F.col("mention"), F.col("role"))).alias("nth", "part"))
