@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestflow.llm.alignment import align_tokenizers
+from nestflow.llm.collocations import find_collocations
 from nestflow.llm.contamination import find_test_items
 from nestflow.llm.licenses import find_license_notices
 from nestflow.llm.ngram_join import link_similar_documents
 from nestflow.llm.packing import pack_documents
 from nestflow.llm.quality import judge_documents
+from nestflow.llm.repeated_passages import remove_repeated_passages
 from nestflow.llm.sharding import shard_records
 from nestflow.llm.surrogates import replace_personal_data
 from nestflow.llm.token_counts import count_tokens, ranked_vocabulary
@@ -78,3 +81,19 @@ def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return link_similar_documents(_table(spark, sf_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, sf_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return find_collocations(_table(spark, sf_dir, "documents"))
+
+
+def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, with a checksum of what is left."""
+    found = remove_repeated_passages(_table(spark, sf_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))

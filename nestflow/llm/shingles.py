@@ -28,7 +28,7 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
+def power_table(base: int, size: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < size:
         factors = np.full(max(size, SEGMENT_BYTES), base, dtype=np.uint64)
@@ -44,18 +44,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash each word from prefix sums, in segments of about a megabyte to bound memory."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """Hash each word from prefix sums, in segments of about a megabyte to bound memory.
+
+    ``values`` has one random value per byte; by default, A-Z have those of a-z.
+    """
     out = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
         low = starts[first]
         last = max(first + 1, int(np.searchsorted(ends, low + SEGMENT_BYTES, side="right")))
-        segment = _BYTE_VALUES[data[low : ends[last - 1]]]
+        segment = values[data[low : ends[last - 1]]]
         sums = np.zeros(len(segment) + 1, dtype=np.uint64)
-        np.cumsum(segment * _power_table(_BASE, len(segment))[: len(segment)], out=sums[1:])
+        np.cumsum(segment * power_table(_BASE, len(segment))[: len(segment)], out=sums[1:])
         at, to = starts[first:last] - low, ends[first:last] - low
-        out[first:last] = (sums[to] - sums[at]) * _power_table(_INVERSE, len(segment))[at]
+        out[first:last] = (sums[to] - sums[at]) * power_table(_INVERSE, len(segment))[at]
         first = last
     return mix(out)
 
@@ -91,8 +94,8 @@ def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     after = np.concatenate((inside[1:], [False]))
     starts = np.flatnonzero(inside & (~before | cut[:-1]))
     ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
-    words = _word_hashes(data, starts, ends)
-    factors = _power_table(0xD6E8FEB86659FD93, width + 1)
+    words = word_hashes(data, starts, ends)
+    factors = power_table(0xD6E8FEB86659FD93, width + 1)
     rolled = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
     for k in range(width):
         rolled += words[k : k + len(rolled)] * factors[k]

@@ -33,7 +33,12 @@ class ByteTokenizer:
                 raise ValueError(f"{path}: ids don't follow the merge order")
         to_byte = _byte_of_character()
         ranks = {bytes(to_byte[c] for c in token): i for token, i in vocabulary.items()}
+        self.tokens = {i: token for token, i in ranks.items()}
         self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: str) -> list[int]:
         return self._encoding.encode(text, allowed_special="all")
+
+    def ordinary_ids(self, texts: list[str]) -> list[list[int]]:
+        """Ids of many texts, in which the strings of special tokens are plain text."""
+        return [self._encoding.encode_ordinary(text) for text in texts]
