@@ -45,6 +45,15 @@ class Proposals:
     def __init__(self):
         self._bits = np.zeros(1 << (TABLE_BITS - 6), dtype=np.uint64)
 
+    def __getstate__(self) -> tuple[np.ndarray, np.ndarray]:
+        """Only the parts in use travel to the tasks."""
+        slots = np.flatnonzero(self._bits).astype(np.int32)
+        return slots, self._bits[slots]
+
+    def __setstate__(self, state: tuple[np.ndarray, np.ndarray]):
+        self.__init__()
+        self._bits[state[0]] = state[1]
+
     def with_codes(self, codes: DataFrame) -> Proposals:
         """A copy with the hashes of a one-column table added. Spark combines them to one row per 64 bits."""
         code = F.col(codes.columns[0])
