@@ -38,19 +38,48 @@ ZERO_FRACTION = (
     r'\G((?:[^"\d]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|\d++(?!\.0++(?![\deE]))(?:\.\d++)?+)*+\d++\.0++)'
 )
 
+# A number as JSON writes it, if a variant would write it another way: with a fraction or an exponent,
+# of 18 digits or more, or -0.
+_END = r"(?![\w.+\-])"
+_REWRITTEN = (
+    r"-?+(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?+\d++)?+|[eE][+-]?+\d++)" + _END + r"|-?+[1-9]\d{17,}+" + _END + "|-0" + _END
+)
+# Everything up to and including the next such number; marks, whole strings and other numbers are passed over.
+_NEXT_REWRITTEN = (
+    r'\G((?:[^"\d\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?!' + _REWRITTEN + r")[\d\-][\w.+\-]*+)*+)(" + _REWRITTEN + ")"
+)
+# Starts the strings that stand for such numbers. It is a code point that text never uses.
+NUMBER_MARK = "\ufdd0"
+STRICT_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _with_number_texts(text: Column) -> Column:
+    """JSON text whose numbers are marked strings wherever a variant would write them differently."""
+    may = text.rlike(r"[0-9][.eE]|[0-9]{18}|[\[:,\s]-0")
+    return F.when(may, F.regexp_replace(text, _NEXT_REWRITTEN, f'$1"{NUMBER_MARK}$2"')).otherwise(text)
+
+
+def as_written(text: Column) -> Column:
+    """Text taken from values parsed with ``exact_numbers``, with the numbers as the document has them."""
+    whole = F.regexp_replace(F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1"), NUMBER_MARK, "")
+    return F.when(text.contains(NUMBER_MARK), whole).otherwise(text)
+
+
 def parse_value(text: Column | str) -> Column:
     """JSON text as a variant that tells 7.0 from 7; NULL if it does not parse.
 
     A variant holds 7.0 as a decimal without its fraction, which is then an integer. With an exponent
     the same number is held as a double.
     """
-    t = _col(text)
-    return F.try_parse_json(F.when(t.contains(".0"), F.regexp_replace(t, ZERO_FRACTION, "$1e0")).otherwise(t))
+    return F.try_parse_json(_with_fractions(_col(text)))
+
+
+def _with_fractions(text: Column) -> Column:
+    return F.when(text.contains(".0"), F.regexp_replace(text, ZERO_FRACTION, "$1e0")).otherwise(text)
 
 
 def _wrapped_size(text: Column, suffix: str) -> Column:
@@ -74,41 +103,53 @@ def is_strict_json(text: Column | str) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def strict_json_root(text: Column | str) -> Column:
+def strict_json_root(text: Column | str, exact_numbers: bool = False) -> Column:
     """The parsed root value of strict JSON text, else NULL."""
     t = _col(text)
+    prepared = _with_number_texts(t) if exact_numbers else _with_fractions(t)
 
     # The checks are those of is_strict_json; as a lambda's argument, the parsed text serves them and
-    # the result.
+    # the result. One of them reads the text as it is, so a marked number can't make it valid.
     def only_value(parsed: Column) -> Column:
         values = as_array(parsed)
         return F.when((F.array_size(values) == 1) & (_wrapped_size(t, ",null]") == 2), F.element_at(values, 1))
 
-    return F.element_at(F.transform(F.array(parse_value(F.concat(F.lit("["), t, F.lit("]")))), only_value), 1)
+    parsed = F.try_parse_json(F.concat(F.lit("["), prepared, F.lit("]")))
+    return F.element_at(F.transform(F.array(parsed), only_value), 1)
 
 
-def _large_records(text: Column) -> Column:
-    """The elements of a large root array, each parsed by itself, or the one other root value; else NULL.
+def _large_records(text: Column, exact_numbers: bool = False) -> Column:
+    """The elements of a large root array, or the one other root value; else NULL.
 
-    An object that parses but doesn't fit a variant raises an error rather than counting as malformed.
-    Elements that are bare strings are read as JSON where they are valid JSON. An element that is too
-    large by itself raises an error rather than being lost.
+    The array as a whole may not fit a variant, so each element becomes one. It is judged like a small
+    one, as the only value between brackets. An object that parses but doesn't fit a variant, alone or
+    as an element, raises an error rather than counting as malformed.
     """
-    parsed = lambda e: F.coalesce(parse_value(e), e.cast("variant"), F.parse_json(F.lit("null")))
-    elements = F.transform(F.from_json(text, "array<string>"), parsed)
+    prepared = _with_number_texts(text) if exact_numbers else _with_fractions(text)
+    rows = lambda t, end: F.from_json(F.concat(F.lit("["), t, F.lit(end)), "array<array<variant>>", STRICT_OPTIONS)
+
+    def only_array(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 1) & (F.size(rows(text, ",null]")) == 2), F.get(parsed, 0))
+
+    elements = F.element_at(F.transform(F.array(rows(prepared, "]")), only_array), 1)
     keys = F.json_object_keys(text)
     well_formed = F.try_parse_json(text).isNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
-    root = F.coalesce(strict_json_root(text), F.when(well_formed, F.parse_json(text)))
+    root = F.coalesce(strict_json_root(text, exact_numbers), F.when(well_formed, F.parse_json(text)))
     single = F.element_at(F.transform(F.array(root), lambda v: F.when(v.isNotNull(), F.array(v))), 1)
-    return F.when(~text.rlike(r"\A\s*\["), single).when(text.rlike(r"\]\s*\z"), elements)
+    return F.when(text.rlike(r"\A\s*\["), elements).otherwise(single)
+
 
+def strict_json_records(text: Column | str, exact_numbers: bool = False) -> Column:
+    """The records of strict JSON text: a root array's elements, or the one root value; else NULL.
 
-def strict_json_records(text: Column | str) -> Column:
-    """The records of strict JSON text: a root array's elements, or the one root value; else NULL."""
+    With ``exact_numbers``, numbers that a variant would write differently (1.50, 1e5, very long ones)
+    are kept as text. That suits jobs that turn values into text: ``json_text`` and ``as_written`` give
+    the number as the document has it.
+    """
     t = _col(text)
-    root = strict_json_root(t)
+    root = strict_json_root(t, exact_numbers)
     small = F.when(root.isNotNull(), F.coalesce(as_array(root), F.array(root)))
-    return F.when(F.octet_length(t) <= LARGE_TEXT_BYTES, small).otherwise(_large_records(t))
+    return F.when(F.octet_length(t) <= LARGE_TEXT_BYTES, small).otherwise(_large_records(t, exact_numbers))
 
 
 def as_array(v: Column) -> Column:
@@ -167,7 +208,7 @@ def json_text(v: Column) -> Column:
     # Doubles from ten million on would get an exponent that the document need not have.
     plain = F.try_variant_get(v, "$", "decimal(17,1)")
     whole = text.rlike(r"^-?[0-9.]+E[0-9]+\z") & (scalar_type(v) == "DOUBLE") & (F.try_variant_get(v, "$", "double") == plain)
-    return F.when(whole, plain.cast("string")).otherwise(text)
+    return F.when(whole, plain.cast("string")).otherwise(as_written(text))
 
 
 # bind and fits are generated as one SQL expression and parsed by a single F.expr call: building

@@ -161,35 +161,23 @@ def distinct_hits(hits: DataFrame) -> DataFrame:
     return hits.distinct()
 
 
-def hit_counts(mappings: DataFrame, hits: DataFrame) -> DataFrame:
-    """Every mapping with hit_count = number of distinct hit ids resolving to it (0 if none).
+def with_hit_counts(mappings: DataFrame, hits: DataFrame) -> DataFrame:
+    """The mapping table with hit_count = number of distinct hit ids resolving to each row (0 if none).
 
-    Hits are pre-aggregated to one row per code before meeting the mappings, so a hot code costs
-    one partial-aggregate row per task instead of a skewed join partition.
+    A code's hits go to the lowest id that has it, and every row is kept as it is, repeated ids
+    included. Hits are pre-aggregated to one row per code before meeting the mappings, so a hot code
+    costs one partial-aggregate row per task instead of a skewed join partition.
     """
-    per_code = (
-        distinct_hits(hits.select("hit_id", "short_code"))
-        .groupBy("short_code")
-        .agg(F.count(F.lit(1)).alias("hits"))
-    )
-    resolved = resolve_codes(per_code, mappings).filter("found").select(
-        F.col("mapping_id").alias("id"), "hits"
-    )
-    return (
-        mappings.select("id", "short_code")
-        .join(resolved, "id", "left")
-        .select("id", "short_code", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hit_count"))
-    )
+    per_code = distinct_hits(hits.select("hit_id", "short_code")).groupBy("short_code").agg(F.count("*").alias("_hits"))
+    owners = mappings.where("short_code is not null").groupBy("short_code").agg(F.min("id").alias("_owner"))
+    counted = mappings.join(owners.join(per_code, "short_code"), "short_code", "left")
+    count = F.when(F.col("id") == F.col("_owner"), F.col("_hits"))
+    return counted.withColumn("hit_count", F.coalesce(count, F.lit(0)).cast("bigint")).select(*MAPPING_COLUMNS)
 
 
-def with_hit_counts(mappings: DataFrame, hits: DataFrame) -> DataFrame:
-    """The mapping table with its hit_count column filled in from the hits."""
-    counts = hit_counts(mappings, hits).select("id", F.col("hit_count").alias("_hits"))
-    return (
-        mappings.join(counts, "id", "left")
-        .withColumn("hit_count", F.coalesce("_hits", F.lit(0)).cast("int"))
-        .select(*MAPPING_COLUMNS)
-    )
+def hit_counts(mappings: DataFrame, hits: DataFrame) -> DataFrame:
+    """Id, code and hit count of every mapping."""
+    return with_hit_counts(mappings, hits).select("id", "short_code", "hit_count")
 
 
 def hot_codes(hits: DataFrame, mappings: DataFrame, top: int = 100) -> DataFrame:
@@ -220,9 +208,8 @@ def update_by_key(table: DataFrame, changes: DataFrame, key: str = "id") -> Data
 
 
 def repair_missing_codes(mappings: DataFrame) -> DataFrame:
-    """Fill every NULL short_code with the code of its id; other rows and columns stay as stored."""
-    fixed = mappings.filter(F.col("short_code").isNull()).withColumn("short_code", base62_code("id"))
-    return update_by_key(mappings, fixed.select(*mappings.columns), "id")
+    """Fill every NULL short_code with the code of its id; all rows and other columns stay as stored."""
+    return mappings.withColumn("short_code", F.coalesce("short_code", base62_code("id")))
 
 
 def encode_check(mappings: DataFrame) -> DataFrame:

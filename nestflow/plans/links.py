@@ -67,7 +67,7 @@ def unresolved_codes(spark: SparkSession, folder: str, strict: bool = False) ->
 def hit_counts_by_code(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the mapping table with its hit counts filled in; return each mapping's count."""
     counted = _saved(links.with_hit_counts(_mappings(spark, folder), _hits(spark, folder)), target, "link_mappings")
-    return counted.select("id", "short_code", F.col("hit_count").cast("bigint").alias("hit_count"))
+    return counted.select("id", "short_code", "hit_count")
 
 
 def hot_codes_for_cache(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:

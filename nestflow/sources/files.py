@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestflow.functions.json import bind, is_strict_json, strict_json_records
+from nestflow.functions.json import as_written, bind, is_strict_json, strict_json_records
 from nestflow.session import new_work_dir
 
 
@@ -32,11 +32,17 @@ def scan_whole_files(spark: SparkSession, root: str, pattern: str = "*") -> Data
         .text(base, wholetext=True)
         .select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("text"))
     )
-    # The listed path is a URI (file:/..., s3a://...); cut everything up to the root folder's name.
-    root_name = base.rsplit("/", 1)[-1]
-    marker = f"/{root_name}/"
-    relative = F.substring_index(F.col("_path"), marker, -1)
-    return df.select(F.url_decode(relative).alias("file_name"), "text")
+    # The listed path is a URI (file:/..., s3a://...), in which only % escapes stand for other characters.
+    path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+    return df.select(path.substr(F.lit(len(_absolute_path(spark, base)) + 2), F.length(path)).alias("file_name"), "text")
+
+
+def _absolute_path(spark: SparkSession, folder: str) -> str:
+    """The folder's full path in its file system, without scheme and host."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(path).toUri().getPath().rstrip("/")
 
 
 def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -90,18 +96,21 @@ def ensure_well_formed(df: DataFrame, text_col: str = "body", name_col: str = "f
         raise MalformedInput(f"files are not strict JSON: {names}")
 
 
-def json_records(df: DataFrame, text_col: str = "body", keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
+def json_records(
+    df: DataFrame, text_col: str = "body", keep: tuple[str, ...] = ("file_name",), exact_numbers: bool = False
+) -> DataFrame:
     """One row per record of every well-formed document: (*keep, idx, record variant).
 
     A root array gives one record per element, in order (null and scalar elements included, an
-    empty array none); any other root gives one record with idx 0. Malformed texts give no row.
+    empty array none); any other root gives one record with idx 0. Malformed texts give no row. For
+    ``exact_numbers`` see ``strict_json_records``.
     """
-    return df.select(*keep, F.posexplode(strict_json_records(text_col)).alias("idx", "record"))
+    return df.select(*keep, F.posexplode(strict_json_records(text_col, exact_numbers)).alias("idx", "record"))
 
 
 def records_as_text(records: DataFrame) -> DataFrame:
     """Records with their JSON text instead of the variant value."""
-    return records.withColumn("record", F.to_json("record"))
+    return records.withColumn("record", as_written(F.to_json("record")))
 
 
 def read_records_with_schema(df: DataFrame, schema: StructType, text_col: str = "body", keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
