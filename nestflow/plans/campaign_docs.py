@@ -191,7 +191,7 @@ def card_rule_counts(valid: DataFrame) -> DataFrame:
     )
 
 
-def _valid(spark: SparkSession, folder: str) -> DataFrame:
+def valid_documents(spark: SparkSession, folder: str) -> DataFrame:
     return valid_campaigns(checked_records(_files(spark, folder)))
 
 
@@ -205,17 +205,17 @@ def validate_campaign_files(spark: SparkSession, folder: str, quarantine: str |
 
 def campaign_headers(spark: SparkSession, folder: str) -> DataFrame:
     """One header row per valid campaign record."""
-    return headers(_valid(spark, folder))
+    return headers(valid_documents(spark, folder))
 
 
 def campaign_cards(spark: SparkSession, folder: str) -> DataFrame:
     """One row per non-null card of every valid campaign record."""
-    return cards(_valid(spark, folder))
+    return cards(valid_documents(spark, folder))
 
 
 def campaign_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Customer and business rules of every card, stacked and tagged."""
-    return rules(_valid(spark, folder))
+    return rules(valid_documents(spark, folder))
 
 
 def append_related(frames: dict[str, DataFrame], root: str, load_id: str) -> dict[str, int]:
@@ -276,7 +276,7 @@ def _latest(valid: DataFrame) -> DataFrame:
 
 def latest_campaign_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The latest valid document of each campaign id, with the number of valid versions."""
-    return _latest(_valid(spark, folder)).select(
+    return _latest(valid_documents(spark, folder)).select(
         "id", "_latest.file_name", "_latest.idx", "_latest.received_at", "versions"
     )
 
@@ -284,7 +284,7 @@ def latest_campaign_documents(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per incoming id: insert or replace, versions, and the winning file and record."""
     stored = read_table(spark, folder, "campaign_store").select("id", F.lit(True).alias("_stored"))
-    latest = _latest(_valid(spark, folder)).join(stored, "id", "left")
+    latest = _latest(valid_documents(spark, folder)).join(stored, "id", "left")
     return latest.select(
         "id",
         F.when(F.col("_stored"), F.lit("replace")).otherwise(F.lit("insert")).alias("action"),
@@ -294,15 +294,16 @@ def campaign_upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def as_stored(campaign: Column, store: DataFrame) -> list[Column]:
+    """The columns of a bound document with the types of the stored table; missing cards are none."""
+    plain = [campaign.getField(f.name).cast(store.schema[f.name].dataType).alias(f.name) for f in CAMPAIGN.fields if f.name != "cards"]
+    return [*plain, F.coalesce(campaign.getField("cards"), F.array()).cast(store.schema["cards"].dataType).alias("cards")]
+
+
 def merged_campaigns(store: DataFrame, valid: DataFrame) -> DataFrame:
     """The stored table with every incoming id replaced or added by its latest version whole."""
     latest = _latest(valid).select("_latest.campaign", F.col("_latest.received_at").alias("updated_at"))
-    c = F.col("campaign")
-    incoming = latest.select(
-        *[c.getField(f.name).cast(store.schema[f.name].dataType).alias(f.name) for f in CAMPAIGN.fields if f.name != "cards"],
-        F.coalesce(c.getField("cards"), F.array()).cast(store.schema["cards"].dataType).alias("cards"),
-        "updated_at",
-    ).select(*store.columns)
+    incoming = latest.select(*as_stored(F.col("campaign"), store), "updated_at").select(*store.columns)
     # A window over both, rather than a join with the incoming ids, parses the documents once.
     both = store.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
     newest = F.max("_new").over(Window.partitionBy("id"))
@@ -316,7 +317,7 @@ def upsert_campaigns(spark: SparkSession, folder: str, target: str | None = None
     then read back; returned rows show each campaign's cards as the content ids of its cards.
     """
     store = read_table(spark, folder, "campaign_store")
-    merged = merged_campaigns(store, _valid(spark, folder))
+    merged = merged_campaigns(store, valid_documents(spark, folder))
     target = target or f"{new_work_dir(spark, 'campaign_store')}/version"
     merged.write.mode("errorifexists").parquet(target)
     written = spark.read.parquet(target)

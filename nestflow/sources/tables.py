@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -46,7 +46,8 @@ def scan_table(spark: SparkSession, target: str, id_bounds: tuple[int, int] | No
             )
         return reader.load()
     if _is_path(target):
-        return spark.read.parquet(target)
+        # Files written before a column was added read NULL there.
+        return spark.read.option("mergeSchema", "true").parquet(target)
     return spark.table(target)
 
 
@@ -119,17 +120,22 @@ def append_rows(df: DataFrame, target: str, check_empty: bool = True) -> int:
 
 
 def evolve_table(spark: SparkSession, target: str, schema: StructType) -> list[str]:
-    """Add the columns of ``schema`` that the catalog table lacks, as nullable; drop nothing.
+    """Add the columns of ``schema`` that the stored table lacks, as nullable; drop nothing.
 
-    Returns the names of the columns added; a second run adds none. A column that exists with
-    another type raises ``ValueError``: retyping stored data is not an evolution this job makes.
+    The target is a catalog table or a Parquet path. Returns the names of the columns added; a second
+    run adds none. A column that exists with another type raises ``ValueError``: retyping stored data
+    is not an evolution this job makes.
     """
-    existing = {f.name.lower(): f.dataType for f in spark.table(target).schema.fields}
+    existing = {f.name.lower(): f.dataType for f in scan_table(spark, target).schema.fields}
     retyped = [f.name for f in schema.fields if f.name.lower() in existing and existing[f.name.lower()] != f.dataType]
     if retyped:
         raise ValueError(f"columns stored with another type: {', '.join(retyped)}")
     missing = [f for f in schema.fields if f.name.lower() not in existing]
-    if missing:
+    if missing and _is_path(target):
+        # A path has no catalog entry: its schema is that of all its files, so an empty one adds columns.
+        columns = StructType([StructField(f.name, f.dataType) for f in missing])
+        write(spark.createDataFrame([], columns).coalesce(1), target)
+    elif missing:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in missing)
         spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({columns})")
     return [f.name for f in missing]
