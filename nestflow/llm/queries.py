@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates depend on; set it in the session to keep them untraceable."""
-    return spark.conf.get(SURROGATE_KEY, "not secret: set spark.nestflow.surrogateKey")
+    """The secret that surrogates depend on. Set it in the session to get the same ones in every run."""
+    return spark.conf.get(SURROGATE_KEY, None) or secrets.token_hex(32)
 
 
 def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

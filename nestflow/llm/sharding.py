@@ -59,13 +59,22 @@ def read_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.schema("virtual_slot int, shard int").parquet(f"{folder}/version={version}")
 
 
+def latest_version(spark: SparkSession, folder: str) -> int:
+    """The highest stored version of the map, 0 if there is none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return 0
+    versions = spark.read.schema("virtual_slot int, shard int, version int").parquet(folder)
+    return versions.agg(F.max("version")).first()[0] or 0
+
+
 def shard_records(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text", map_dir: str | None = None) -> DataFrame:
     """Place every row of ``docs`` in one of ``shards`` shards of nearly equal bytes.
 
     Returns the id, ``size`` (UTF-8 bytes of the text plus 1; a null text has none), ``text_crc32``,
-    ``virtual_slot``, ``shard`` and ``slot``, the record's place in its shard, from 0 without gaps. The map's
-    first version deals out slots in turn, the second is balanced; both are kept in ``map_dir`` (by
-    default a new shared folder). Repeated rows each get a place; other columns are ignored.
+    ``virtual_slot``, ``shard`` and ``slot``, the record's place in its shard, from 0 without gaps. The map is
+    kept in ``map_dir``, by default a new shared folder. Its first version deals out slots in turn. Each run
+    edits the latest version for the records' sizes and the number of shards, and stores the next. Repeated rows each get a place; other columns are ignored.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "sharding")
@@ -79,14 +88,17 @@ def shard_records(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
     virtual_slot = F.pmod(F.xxhash64("id", "text_crc32"), F.lit(SLOTS)).cast("int")
     # The task that wrote a record splits slots that hold very many equal records.
     records = stored(records.select("*", virtual_slot.alias("virtual_slot"), F.spark_partition_id().alias("task")), f"{work}/records")
-    first = {slot: slot % shards for slot in range(SLOTS)}
-    write_map(spark, map_dir, 1, first)
-    write_map(spark, map_dir, 2, rebalanced(first, slot_sizes(records), shards))
+    version = latest_version(spark, map_dir)
+    if not version:
+        version = 1
+        write_map(spark, map_dir, version, {slot: slot % shards for slot in range(SLOTS)})
+    current = {r.virtual_slot: r.shard for r in read_map(spark, map_dir, version).collect()}
+    write_map(spark, map_dir, version + 1, rebalanced(current, slot_sizes(records), shards))
 
     counts = stored(records.groupBy("virtual_slot", "task").count(), f"{work}/counts")
     earlier = lambda over: F.coalesce(F.sum("count").over(over), F.lit(0))
     in_slot = counts.withColumn("in_slot", earlier(Window.partitionBy("virtual_slot").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)))
-    slots = counts.groupBy("virtual_slot").agg(F.sum("count").alias("count")).join(F.broadcast(read_map(spark, map_dir, 2)), "virtual_slot")
+    slots = counts.groupBy("virtual_slot").agg(F.sum("count").alias("count")).join(F.broadcast(read_map(spark, map_dir, version + 1)), "virtual_slot")
     in_shard = slots.select("virtual_slot", "shard", earlier(Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)).alias("in_shard"))
     starts = in_slot.join(F.broadcast(in_shard), "virtual_slot").selectExpr("virtual_slot", "task", "shard", "in_slot + in_shard as start")
     own = F.row_number().over(Window.partitionBy("virtual_slot", "task").orderBy("id", "text_crc32")) - 1

@@ -77,3 +77,14 @@ def test_urls_of_one_page_meet(spark):
     rows = [(0, urls[0], at, "response", {})] + [(i, u, at + datetime.timedelta(days=i), "revisit", {}) for i, u in enumerate(urls[1:], 1)]
     table = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, kind string, headers map<string,string>")
     assert {r.record_id: r.original_id for r in resolve_revisits(table).collect()} == {1: 0, 2: 0, 3: None}
+
+
+def test_later_runs_edit_the_stored_map(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "x" * (i % 50)) for i in range(500)], "doc_id long, text string")
+    folder = str(tmp_path / "map")
+    first = {r.doc_id: r.shard for r in shard_records(docs, 4, map_dir=folder).collect()}
+    again = {r.doc_id: r.shard for r in shard_records(docs, 4, map_dir=folder).collect()}
+    more = {r.doc_id: r.shard for r in shard_records(docs, 5, map_dir=folder).collect()}
+    assert again == first
+    moved = [i for i in first if more[i] != first[i]]
+    assert {*more.values()} == {0, 1, 2, 3, 4} and len(moved) < 200
