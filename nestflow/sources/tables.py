@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _is_path(target: str) -> bool:
+def is_path(target: str) -> bool:
     return "/" in target and not target.startswith("jdbc:")
 
 
@@ -45,14 +45,14 @@ def scan_table(spark: SparkSession, target: str, id_bounds: tuple[int, int] | No
                 .option("numPartitions", partitions)
             )
         return reader.load()
-    if _is_path(target):
+    if is_path(target):
         # Files written before a column was added read NULL there.
         return spark.read.option("mergeSchema", "true").parquet(target)
     return spark.table(target)
 
 
 def table_exists(spark: SparkSession, target: str) -> bool:
-    if _is_path(target):
+    if is_path(target):
         jvm = spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(target)
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -84,7 +84,7 @@ def write(df: DataFrame, target: str, mode: str = "append", partition_by: list[s
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if _is_path(target):
+    if is_path(target):
         writer.parquet(target)
     else:
         writer.saveAsTable(target)
@@ -119,6 +119,26 @@ def append_rows(df: DataFrame, target: str, check_empty: bool = True) -> int:
     return int(observation.get["rows"])
 
 
+def publish_files(spark: SparkSession, written: str, target: str) -> None:
+    """Move the files of a finished Parquet write into the stored table at ``target``, without copying rows.
+
+    Both paths lie in one file system. A first load becomes visible at once; files of a later load are
+    renamed one by one, as Spark does when it commits a write.
+    """
+    jvm = spark.sparkContext._jvm
+    source, table = (jvm.org.apache.hadoop.fs.Path(p) for p in (written, target))
+    store = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(table):
+        store.mkdirs(table.getParent())
+        moves = [(source, table)]
+    else:
+        files = [f.getPath() for f in store.listStatus(source) if f.getPath().getName().startswith("part-")]
+        moves = [(f, jvm.org.apache.hadoop.fs.Path(table, f.getName())) for f in files]
+    for start, end in moves:
+        if not store.rename(start, end):
+            raise OSError(f"could not move {start} to {end}")
+
+
 def evolve_table(spark: SparkSession, target: str, schema: StructType) -> list[str]:
     """Add the columns of ``schema`` that the stored table lacks, as nullable; drop nothing.
 
@@ -131,7 +151,7 @@ def evolve_table(spark: SparkSession, target: str, schema: StructType) -> list[s
     if retyped:
         raise ValueError(f"columns stored with another type: {', '.join(retyped)}")
     missing = [f for f in schema.fields if f.name.lower() not in existing]
-    if missing and _is_path(target):
+    if missing and is_path(target):
         # A path has no catalog entry: its schema is that of all its files, so an empty one adds columns.
         columns = StructType([StructField(f.name, f.dataType) for f in missing])
         write(spark.createDataFrame([], columns).coalesce(1), target)

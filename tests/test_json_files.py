@@ -145,3 +145,14 @@ def test_flatten_declared_profiles_one_row_per_item(spark):
         ("f001.json", 1, "Cy", -1, "", "", -1, "", -1, 2.0),
         ("f002.json", 0, "", -1, "", "", -1, "", -1, -1.0),
     ])
+
+
+def test_loads_into_a_path_move_their_files(spark, tmp_path):
+    target = f"{tmp_path}/store/orders"
+    for load in (1, 2):
+        counts = extract_job(spark, docs(spark, ['[{"order_id": 1.50}, {"order_id": 2}]', "[3]"]), target)
+        assert counts == {"records": 3, "inserted": 3}
+        stored = spark.read.parquet(target)
+        assert stored.count() == 3 * load and stored.columns == [name for name, _ in ORDER_FIELD_MAP]
+    assert {r.order_id for r in stored.collect()} == {"1.50", "2", None}
+    assert [p.name for p in (tmp_path / "store").iterdir()] == ["orders"]
