@@ -265,14 +265,14 @@ def _child(path: str, name: str) -> str:
     return f"{path}[{_q(name)}]" if "'" in name else f"{path}['{name}']"
 
 
-def _bind_sql(root: str, dtype: DataType, path: str, depth: int) -> str:
+def _bind_sql(root: str, dtype: DataType, path: str, depth: int, any_as_text: bool = False) -> str:
     here = _at_sql(root, path)
     if isinstance(dtype, StructType):
-        fields = ", ".join(f"{_bind_sql(root, f.dataType, _child(path, f.metadata.get(JSON_KEY, f.name)), depth)} AS `{f.name}`" for f in dtype.fields)
+        fields = ", ".join(f"{_bind_sql(root, f.dataType, _child(path, f.metadata.get(JSON_KEY, f.name)), depth, any_as_text)} AS `{f.name}`" for f in dtype.fields)
         return f"CASE WHEN {_object_sql(here)} THEN struct({fields}) END"
     if isinstance(dtype, ArrayType):
         var = f"e{depth}"
-        return f"transform(try_variant_get({here}, '$', 'array<variant>'), {var} -> {_bind_sql(var, dtype.elementType, '$', depth + 1)})"
+        return f"transform(try_variant_get({here}, '$', 'array<variant>'), {var} -> {_bind_sql(var, dtype.elementType, '$', depth + 1, any_as_text)})"
     if isinstance(dtype, MapType):
         return f"CASE WHEN {_object_sql(here)} THEN {_get_sql(root, path, 'map<string,' + dtype.valueType.simpleString() + '>')} END"
     if isinstance(dtype, IntegralType):
@@ -281,6 +281,8 @@ def _bind_sql(root: str, dtype: DataType, path: str, depth: int) -> str:
         return f"CASE WHEN {_number_sql(here)} THEN {_get_sql(root, path, dtype.simpleString())} END"
     if isinstance(dtype, BooleanType):
         return f"CASE WHEN {_kind_sql(here, 'BOOLEAN')} THEN {_get_sql(root, path, 'boolean')} END"
+    if isinstance(dtype, StringType) and any_as_text:
+        return _get_sql(root, path, "string")
     if isinstance(dtype, StringType):
         test = f"{_kind_sql(here, 'STRING')} OR {_number_sql(here)}"
         return f"CASE WHEN {test} THEN {_get_sql(root, path, 'string')} END"
@@ -316,7 +318,7 @@ def _fits_sql(root: str, dtype: DataType, path: str, depth: int) -> str:
     return f"coalesce({here} IS NULL OR is_variant_null({here}) OR {ok}, false)"
 
 
-def bind(v: Column | str, dtype: DataType) -> Column:
+def bind(v: Column | str, dtype: DataType, any_as_text: bool = False) -> Column:
     """Read a variant column as ``dtype``, giving NULL wherever the value has the wrong kind.
 
     Objects bind to structs field by field (missing keys read NULL, other keys are ignored);
@@ -325,8 +327,9 @@ def bind(v: Column | str, dtype: DataType) -> Column:
     take strings, and numbers as their JSON text; doubles take any JSON number;
     date-times take ``yyyy-mm-ddThh:mm:ss`` text. Every node reads its value by its full path
     from the column (or from the array element), so the expression grows linearly with the schema.
+    With ``any_as_text``, strings take any value: objects, arrays and booleans as their JSON text.
     """
-    return F.expr(_bind_sql(_column_sql(v), dtype, "$", 0))
+    return F.expr(_bind_sql(_column_sql(v), dtype, "$", 0, any_as_text))
 
 
 def fits(v: Column | str, dtype: DataType) -> Column:

@@ -333,31 +333,13 @@ def discover_campaign_schema(spark: SparkSession, folder: str) -> DataFrame:
     return schema_nodes(spark, path_occurrences(_files(spark, folder)), "widen")
 
 
-def merge_campaign_batch(current: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge one batch of campaign files into the current table: (merged table, rejected rows).
+def incoming_campaigns(documents: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch of campaign files as rows of the stored table, and its rejected records.
 
-    The current table carries ``_version`` = (received_at, file_name, idx) of the document each
-    row came from (NULL for rows of the original store). An incoming latest version replaces a
-    stored row whole when the row has no version or an older one; otherwise the row stays.
+    Each id comes once, by its latest document. ``_version`` = (received_at, file_name, idx) says which.
     """
     checked = checked_records(documents)
-    store_columns = [c for c in current.columns if c != "_version"]
-    if "_version" not in current.columns:
-        current = current.withColumn("_version", F.lit(None).cast("struct<received_at:timestamp,file_name:string,idx:int>"))
-    store = current.select(*store_columns)
-    latest = _latest(valid_campaigns(checked))
-    c = F.col("_latest.campaign")
-    incoming = latest.select(
-        *[c.getField(f.name).cast(store.schema[f.name].dataType).alias(f.name) for f in CAMPAIGN.fields if f.name != "cards"],
-        F.coalesce(c.getField("cards"), F.array()).cast(store.schema["cards"].dataType).alias("cards"),
-        F.col("_latest.received_at").alias("updated_at"),
-        F.struct(F.col("_latest.received_at").alias("received_at"), F.col("_latest.file_name").alias("file_name"), F.col("_latest.idx").alias("idx")).alias("_version"),
-    ).select(*store_columns, "_version")
-    stored_versions = current.select("id", F.col("_version").alias("_stored_version"), F.lit(True).alias("_stored"))
-    incoming_versions = incoming.select("id", F.col("_version").alias("_incoming_version"))
-    wins = incoming.join(stored_versions, "id", "left").filter(
-        F.col("_stored").isNull() | F.col("_stored_version").isNull() | (F.col("_version") > F.col("_stored_version"))
-    )
-    keep = current.join(wins.select("id"), "id", "left_anti")
-    merged = keep.select(*store_columns, "_version").unionByName(wins.select(*store_columns, "_version"))
-    return merged, rejected(checked)
+    latest = _latest(valid_campaigns(checked)).select("_latest.*")
+    version = F.struct("received_at", "file_name", "idx").alias("_version")
+    rows = latest.select(*as_stored(F.col("campaign"), store), F.col("received_at").alias("updated_at"), version)
+    return rows.select(*store.columns, "_version"), rejected(checked)

@@ -139,6 +139,25 @@ def publish_files(spark: SparkSession, written: str, target: str) -> None:
             raise OSError(f"could not move {start} to {end}")
 
 
+def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the folders in ``folder`` that start with ``prefix``, sorted; none if it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(path):
+        return []
+    names = [s.getPath().getName() for s in store.listStatus(path) if s.isDirectory()]
+    return sorted(n for n in names if n.startswith(prefix))
+
+
+def finished_versions(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the ``v=<number>`` folders whose write has finished, sorted."""
+    jvm = spark.sparkContext._jvm
+    store = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = lambda name: store.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS"))
+    return sorted(int(name[2:]) for name in subfolders(spark, folder, "v=") if finished(name))
+
+
 def evolve_table(spark: SparkSession, target: str, schema: StructType) -> list[str]:
     """Add the columns of ``schema`` that the stored table lacks, as nullable; drop nothing.
 
