@@ -25,17 +25,29 @@ def scan_whole_files(spark: SparkSession, root: str, pattern: str = "*") -> Data
 
     Files whose base name starts with ``_`` or ``.`` are skipped by Spark's file listing.
     """
-    base = root.rstrip("/")
-    df = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .text(base, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("text"))
-    )
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+    return _named_texts(spark, reader.text(root.rstrip("/"), wholetext=True), root).select("file_name", "text")
+
+
+def stream_whole_files(spark: SparkSession, root: str, pattern: str = "*", files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the files that arrive below ``root``: (file_name relative to root, text, modified_at).
+
+    Each file is read once, so it should be moved into the folder when it is complete. Files whose base
+    name starts with ``_`` or ``.`` are skipped.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _named_texts(spark, reader.text(root.rstrip("/"), wholetext=True), root)
+
+
+def _named_texts(spark: SparkSession, texts: DataFrame, root: str) -> DataFrame:
+    modified = F.col("_metadata.file_modification_time").alias("modified_at")
+    df = texts.select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("text"), modified)
     # The listed path is a URI (file:/..., s3a://...), in which only % escapes stand for other characters.
     path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
     path = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
-    return df.select(path.substr(F.lit(len(_absolute_path(spark, base)) + 2), F.length(path)).alias("file_name"), "text")
+    below = path.substr(F.lit(len(_absolute_path(spark, root.rstrip("/"))) + 2), F.length(path))
+    return df.select(below.alias("file_name"), "text", "modified_at")
 
 
 def _absolute_path(spark: SparkSession, folder: str) -> str:
