@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nestflow.llm.contamination import drop_contaminated
 from nestflow.llm.ngram_join import link_similar_documents
@@ -29,10 +30,17 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each group of similar ones.
 
-    Rows without an id belong to no group and stay.
+    Rows are told apart by a number of their own, so ids may be null (they count as the largest) or repeat.
+    Rows without text are similar to none and stay.
     """
-    groups = link_similar_documents(docs)
-    return docs.join(groups.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    # The numbers must not change when a task runs again, so they are stored.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), whole), f"{new_work_dir(spark, 'near-duplicates')}/rows")
+    groups = link_similar_documents(rows.select("row", "doc.text"), id_col="row")
+    ids = rows.select("row", "doc.doc_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = groups.select("row", "component_id").join(ids, "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return rows.join(first.select("row"), "row", "left_semi").select("doc.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
