@@ -156,3 +156,17 @@ def test_loads_into_a_path_move_their_files(spark, tmp_path):
         assert stored.count() == 3 * load and stored.columns == [name for name, _ in ORDER_FIELD_MAP]
     assert {r.order_id for r in stored.collect()} == {"1.50", "2", None}
     assert [p.name for p in (tmp_path / "store").iterdir()] == ["orders"]
+
+
+def test_inference_reads_files_once_even_if_keys_differ_in_case(spark, monkeypatch):
+    from pyspark.sql import DataFrameReader
+
+    root = new_work_dir(spark, "cased")
+    spark.createDataFrame([('{"User": 1}',), ('{"user": 2, "n": 1.5}',)], "value string").repartition(2).write.text(root)
+    inferred, with_schema, plain, typed = [], set(), DataFrameReader.json, DataFrameReader.schema
+    monkeypatch.setattr(DataFrameReader, "schema", lambda self, schema: with_schema.add(id(self)) or typed(self, schema))
+    monkeypatch.setattr(DataFrameReader, "json", lambda self, *a, **k: (id(self) in with_schema or inferred.append(self)) and None or plain(self, *a, **k))
+    rows = files.scan_json_inferred(spark, root)
+    assert rows.columns == ["User", "n", "user__2"]
+    assert sorted(map(tuple, rows.collect()), key=str) == [(1, None, None), (None, 1.5, 2)]
+    assert len(inferred) == 1
