@@ -75,3 +75,11 @@ def test_loads_become_visible_together(spark):
     # A load whose marker is never written stays invisible.
     spark.range(5).write.parquet(f"{root}/a/load_id=broken")
     assert C.read_committed(spark, root, "a").count() == 3
+
+
+def test_rules_of_both_types_come_from_one_read_of_the_documents(spark):
+    folder = new_work_dir(spark, "campaign_bodies")
+    files(spark).write.parquet(folder)
+    rules = C.rules(C.valid_campaigns(C.checked_records(spark.read.parquet(folder))))
+    assert rules._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert sorted((r.rule_type, r.rule_pos, r.value) for r in rules.collect()) == [("business", 0, "3"), ("customer", 0, "ov")]
