@@ -87,3 +87,20 @@ def test_rare_words_and_fixed_phrases_count(spark):
     model = fit_toxicity_model(docs, labels)
     assert "blarg" in model.words
     assert model.value("ban mere zork del") > model.value("ban mere del") + 0.2
+
+
+def test_copying_many_words_takes_little_more_room_than_they_have():
+    import tracemalloc
+
+    import numpy as np
+
+    from nestflow.llm.words import strings_between
+
+    data = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz" * 100_000, dtype=np.uint8)
+    starts = np.arange(0, len(data) - 26, 13)
+    tracemalloc.start()
+    words = strings_between(data, starts, starts + 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words[:2].to_pylist() == ["abcdefghijklmnopqrst", "nopqrstuvwxyzabcdefg"] and words[-1].as_py() == bytes(data[starts[-1] :][:20]).decode()
+    assert peak < 10 * 20 * len(starts)
