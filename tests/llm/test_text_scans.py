@@ -89,6 +89,14 @@ def test_rare_words_and_fixed_phrases_count(spark):
     assert model.value("ban mere zork del") > model.value("ban mere del") + 0.2
 
 
+def test_every_labelled_text_counts(spark):
+    """Of the insults made up here, "zork" is common and "blarg" is in one of 600 toxic texts; only all of them tell."""
+    text = "concat('c', id % 97, if(id % 2 = 1 and id < 80, ' blarg', concat(' c', id % 89)), ' n', id, if(id % 10 = 1 and id > 80, ' mere zork', ''))"
+    docs = spark.range(48_000).selectExpr("id as doc_id", f"{text} as text")
+    model = fit_toxicity_model(docs, spark.range(48_000).selectExpr("id as doc_id", "id % 2 as toxic"))
+    assert model.value("blarg") > 0.5 and model.value("c1 c2") == 0
+
+
 def test_copying_many_words_takes_little_more_room_than_they_have():
     import tracemalloc
 
