@@ -61,3 +61,21 @@ def test_sample_without_the_phrase_loses_nothing(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert find_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_counting_a_large_batch_takes_little_memory():
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    from nestflow.llm.collocations import Proposals, _counted
+
+    words = np.random.default_rng(5).integers(0, 5000, (4000, 200)).astype(str)
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(words)), pa.array([" ".join(w) for w in words])], ["lang", "text"])
+    proposals = Proposals()
+    tracemalloc.start()
+    total = sum(sum(found["times"].to_pylist()) for found in _counted(iter([batch]), [proposals]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == 2 * words.size and peak < 90_000_000
