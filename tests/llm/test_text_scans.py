@@ -2,11 +2,12 @@ import os
 import random
 import re
 
+import numpy as np
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from nestflow.llm.licenses import find_license_notices
 from nestflow.llm.token_counts import UnigramCounter, count_tokens, ranked_vocabulary
-from nestflow.llm.toxicity import fit_toxicity_model, score_toxicity
+from nestflow.llm.toxicity import _contexts, _highest_ranks, _registers, _sketches, fit_toxicity_model, score_toxicity
 
 
 def library_tokenizer(vocabulary):
@@ -89,6 +90,16 @@ def test_rare_words_and_fixed_phrases_count(spark):
     assert model.value("ban mere zork del") > model.value("ban mere del") + 0.2
 
 
+def test_contexts_of_words_are_counted_without_passing_on_every_pair(spark, tmp_path):
+    # "often" follows 20,000 different words, "rarely" three.
+    rows = spark.range(20_000).selectExpr("concat('w', id, ' often r', id % 3, ' rarely') as text")
+    contexts = _contexts(rows.repartition(4), {"often": 1, "rarely": 2, "never": 3}, str(tmp_path / "contexts"))
+    assert abs(contexts[1] / 20_000 - 1) < 0.3 and round(contexts[2]) == 3 and contexts[3] == 0
+    ids = np.full(20_000, 1)
+    (sketch,) = _sketches(_highest_ranks([_registers(np.arange(20_000), ids), _registers(np.arange(5), ids[:5])]))
+    assert sketch.num_rows == 1
+
+
 def test_every_labelled_text_counts(spark):
     """Of the insults made up here, "zork" is common and "blarg" is in one of 600 toxic texts; only all of them tell."""
     text = "concat('c', id % 97, if(id % 2 = 1 and id < 80, ' blarg', concat(' c', id % 89)), ' n', id, if(id % 10 = 1 and id > 80, ' mere zork', ''))"
