@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from nestflow.operators.reshape import child_table
 from nestflow.plans import campaign_docs as C
 from nestflow.session import new_work_dir
 
@@ -83,3 +84,12 @@ def test_rules_of_both_types_come_from_one_read_of_the_documents(spark):
     rules = C.rules(C.valid_campaigns(C.checked_records(spark.read.parquet(folder))))
     assert rules._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
     assert sorted((r.rule_type, r.rule_pos, r.value) for r in rules.collect()) == [("business", 0, "3"), ("customer", 0, "ov")]
+
+
+def test_rows_of_child_tables_do_not_carry_their_parent(spark):
+    parents = spark.range(3).selectExpr("id", "named_struct('id', id, 'xs', array(id, id + 1), 'note', repeat('n', 9)) as parent").repartition(2)
+    rows = child_table(parents, ["id", F.col("parent.id").alias("parent_id")], F.col("parent.xs"), "pos", element="x")
+    assert sorted(map(tuple, rows.collect())) == [(i, i, pos, i + pos) for i in range(3) for pos in range(2)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    generated = next(line for line in plan.splitlines() if "Generate" in line)
+    assert "), [0, 1, 2], false" in generated  # no input column is passed on beside the elements
