@@ -43,3 +43,18 @@ def test_each_file_is_loaded_once_over_restarts(spark):
         ("other", "elsewhere/x.json", "rejected", 1),
         ("other", "top.json", "rejected", 1),
     }
+
+
+def test_files_of_a_batch_are_looked_up_in_few_tasks(spark):
+    work = new_work_dir(spark, "test-lookup")
+    os.makedirs(f"{work}/landing")
+    for i in range(40):
+        with open(f"{work}/landing/{i}.json", "w") as out:
+            out.write("{}")
+    sink = stream_whole_files(spark, f"{work}/landing").writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint")
+    query = sink.trigger(availableNow=True).start(f"{work}/files")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{work}/files").count() == 40
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(query.runId) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages) <= 16
