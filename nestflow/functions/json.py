order_docs_extract: parse each document and read each field once

Symptom: Extracting order documents took far more CPU than parsing them needs.
Evidence: Spark works an expression out again for most places that mention it. Each text was parsed three times as often as needed, and lists were turned into text twice. The stage that parses took 31 s of JVM CPU.
Fix: The parsed value is mentioned once in each expression. Elements are counted without copying them, and the test for numbers that need their own text reads the text with a simpler pattern.
Effect: at 1 GB of input CPU 2050 -> 1116 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 59 -> 31 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 10720 -> 5077 s, shuffle 12.41 -> 12.41 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 8.09 GB, longest task 55 -> 34 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1990 -> 1099 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 82 -> 64 s, peak JVM execution memory of a task 180 -> 180 MB.

@@ -62,14 +62,14 @@ def _col(c: Column | str) -> Column:
 
 def _with_number_texts(text: Column) -> Column:
     """JSON text whose numbers are marked strings wherever a variant would write them differently."""
-    may = text.rlike(r"[0-9][.eE]|[0-9]{18}|[\[:,\s]-0")
+    may = text.rlike(r"[0-9](?:[.eE]|[0-9]{17})") | (text.contains("-0") & text.rlike(r"[\[:,\s]-0"))
     return F.when(may, F.regexp_replace(text, _NEXT_REWRITTEN, f'$1"{NUMBER_MARK}$2"')).otherwise(text)
 
 
 def as_written(text: Column) -> Column:
     """Text taken from values parsed with ``exact_numbers``, with the numbers as the document has them."""
-    whole = F.regexp_replace(F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1"), NUMBER_MARK, "")
-    return F.when(text.contains(NUMBER_MARK), whole).otherwise(text)
+    # The text is mentioned once, as each mention may work it out again.
+    return F.replace(F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1"), F.lit(NUMBER_MARK), F.lit(""))
 
 
 def parse_value(text: Column | str) -> Column:
@@ -86,8 +86,12 @@ def _with_fractions(text: Column) -> Column:
 
 
 def _wrapped_size(text: Column, suffix: str) -> Column:
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(suffix)))
-    return F.array_size(F.try_variant_get(parsed, "$", "array<variant>"))
+    return _length(F.try_parse_json(F.concat(F.lit("["), text, F.lit(suffix))))
+
+
+def _length(v: Column) -> Column:
+    """The number of elements of a JSON array value, counted without copying them."""
+    return F.array_size(F.try_variant_get(v, "$", AN_ARRAY))
 
 
 def is_strict_json(text: Column | str) -> Column:
@@ -114,8 +118,7 @@ def strict_json_root(text: Column | str, exact_numbers: bool = False) -> Column:
     # The checks are those of is_strict_json; as a lambda's argument, the parsed text serves them and
     # the result. One of them reads the text as it is, so a marked number can't make it valid.
     def only_value(parsed: Column) -> Column:
-        values = as_array(parsed)
-        return F.when((F.array_size(values) == 1) & (_wrapped_size(t, ",null]") == 2), F.element_at(values, 1))
+        return F.when((_length(parsed) == 1) & (_wrapped_size(t, ",null]") == 2), F.try_variant_get(parsed, "$[0]", "variant"))
 
     parsed = F.try_parse_json(F.concat(F.lit("["), prepared, F.lit("]")))
     return F.element_at(F.transform(F.array(parsed), only_value), 1)
@@ -150,8 +153,9 @@ def strict_json_records(text: Column | str, exact_numbers: bool = False) -> Colu
     the number as the document has it.
     """
     t = _col(text)
-    root = strict_json_root(t, exact_numbers)
-    small = F.when(root.isNotNull(), F.coalesce(as_array(root), F.array(root)))
+    # The root is the argument of a lambda, so that the text is parsed once for all that is asked of it.
+    records = lambda root: F.when(root.isNotNull(), F.coalesce(as_array(root), F.array(root)))
+    small = F.element_at(F.transform(F.array(strict_json_root(t, exact_numbers)), records), 1)
     return F.when(F.octet_length(t) <= LARGE_TEXT_BYTES, small).otherwise(_large_records(t, exact_numbers))
 
 

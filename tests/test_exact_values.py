@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nestflow.functions import json as strict
-from nestflow.functions.paths import extract_fields
+from nestflow.functions.paths import extract_fields, path_value
 from nestflow.operators import links
 from nestflow.sources import files
 
@@ -42,6 +42,23 @@ def test_numbers_keep_their_text(spark):
     assert all(f'"y":{r.file_name}}}' in r.record for r in files.records_as_text(records).collect())
 
 
+def test_values_are_worked_out_once(spark):
+    # Spark works a value out again for most places that mention it.
+    parses = lambda column: str(column).count("try_parse_json(")
+    text, record = F.col("body"), F.col("record")
+    assert parses(strict.strict_json_root(text)) == 2
+    assert parses(strict.strict_json_records(text)) == 2 + parses(strict._large_records(text))
+    assert str(path_value(record, "items[*].sku")).count("items") == 1
+
+
+def test_fields_of_odd_and_repeated_texts(spark):
+    texts = [None, "", "[]", "null", '{"items": null}', '{"items": {"sku": 1}}', '{"items": [null, {"sku": [1, 2.50]}]}', '{"n": [], "items": []}', '{"n": "-0"}', '{"n": "-0"}']
+    docs = spark.createDataFrame([(t,) for t in texts], "body string")
+    records = files.json_records(docs, keep=(), exact_numbers=True)
+    found = [tuple(r) for r in extract_fields(records, "record", [("n", "n"), ("skus", "items[*].sku")]).collect()]
+    assert sorted(found, key=str) == sorted([(None, None)] * 3 + [(None, "[[1,2.50]]"), ("[]", "[]"), ("-0", None), ("-0", None)], key=str)
+
+
 def test_file_names_are_kept(spark, tmp_path):
     root = tmp_path / "a b+c" / "root"
     names = ["a+b.json", "a b.json", "a%20b.json", "x/root/y.json", "é.json"]
